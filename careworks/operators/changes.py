@@ -25,9 +25,13 @@ def newest_first(ts: str = TS, seq: str = SEQ) -> list[Column]:
     return [F.col(ts).desc_nulls_first(), F.col(seq).desc_nulls_first()]
 
 
-def row_fingerprint(df: DataFrame) -> Column:
-    """A hash of the whole row, used only to break exact ties deterministically."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+def tie_break(df: DataFrame, skip: list[str]) -> list[Column]:
+    """Remaining columns in table order, ascending with NULL first.
+
+    Rows tied on the change order may differ in payload; this picks the same
+    one on every run and every engine, unlike a random or hash choice.
+    """
+    return [F.col(c).asc_nulls_first() for c in df.columns if c not in skip]
 
 
 def latest_per_key(df: DataFrame, keys: list[str] | str, ts: str = TS, seq: str = SEQ) -> DataFrame:
@@ -38,7 +42,7 @@ def latest_per_key(df: DataFrame, keys: list[str] | str, ts: str = TS, seq: str
     input partition across the network.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    order = newest_first(ts, seq) + [row_fingerprint(df).desc()]
+    order = newest_first(ts, seq) + tie_break(df, keys + [ts, seq])
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("_rank", rank).filter(F.col("_rank") == 1).drop("_rank")
 

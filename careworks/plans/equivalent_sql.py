@@ -63,11 +63,36 @@ _STAGED = {
 _LOAD_COLS = ["created_timestamp", "sequence", _clean("source_system") + " AS source_system", "ingestion_timestamp"]
 
 
-def _stg_cte(entity: str) -> str:
+# Raw feed columns after the key, in order: rows tied on the change order are
+# told apart by these, ascending with NULL first.
+_PAYLOAD = {
+    "patient": "first_name, last_name, date_of_birth, gender, ssn, email, phone, address, insurance_number, "
+               "insurance_company, medical_history, created_timestamp, source_system",
+    "visit": "patient_id, appointment_date, doctor_id, department, diagnosis, visit_reason, visit_status, "
+             "created_timestamp, source_system",
+    "diagnosis": "patient_id, visit_id, icd10_code, diagnosis_name, severity, diagnosis_date, doctor_id, "
+                 "created_timestamp, source_system",
+    "medication": "patient_id, medication_name, dosage, frequency, prescribed_by, start_date, status, "
+                  "created_timestamp, source_system",
+    "lab_result": "patient_id, lab_category, test_name, result_value, unit, reference_range, result_status, "
+                  "lab_location, test_date, ordering_doctor_id, created_timestamp, source_system",
+    "billing": "patient_id, insurance_number, claim_number, service_type, amount, billing_status, billing_date, "
+               "created_timestamp, source_system",
+    "insurance": "patient_id, insurance_number, insurance_company, plan_name, coverage_amount, effective_date, "
+                 "expiration_date, status, created_timestamp, source_system",
+}
+
+
+def _tie_break(entity: str) -> str:
+    return ", ".join(f"{c} ASC NULLS FIRST" for c in _PAYLOAD[entity].split(", "))
+
+
+def _stg_cte(entity: str, source: str | None = None) -> str:
     feed, key, cols = _STAGED[entity]
     select = ", ".join(cols + _LOAD_COLS + [f"{RUN} AS processed_at"])
-    return (f"stg_{entity} AS (SELECT {select} FROM {feed} QUALIFY row_number() OVER ("
-            f"PARTITION BY {key} ORDER BY ingestion_timestamp DESC NULLS FIRST, sequence DESC NULLS FIRST) = 1)")
+    return (f"stg_{entity} AS (SELECT {select} FROM (SELECT * FROM {source or feed} QUALIFY row_number() OVER ("
+            f"PARTITION BY {key} ORDER BY ingestion_timestamp DESC NULLS FIRST, sequence DESC NULLS FIRST, "
+            f"{_tie_break(entity)}) = 1))")
 
 
 def _history_cte(entity: str) -> str:
@@ -78,7 +103,7 @@ def _history_cte(entity: str) -> str:
                                             f"ORDER BY ingestion_timestamp) AS valid_to"])
     return (f"{entity}_daily AS (SELECT * FROM {feed} WHERE {key} IS NOT NULL AND ingestion_timestamp IS NOT NULL "
             f"QUALIFY row_number() OVER (PARTITION BY {key}, CAST(ingestion_timestamp AS DATE) "
-            f"ORDER BY ingestion_timestamp DESC, sequence DESC NULLS FIRST) = 1), "
+            f"ORDER BY ingestion_timestamp DESC, sequence DESC NULLS FIRST, {_tie_break(entity)}) = 1), "
             f"{entity}_snapshot AS (SELECT {select} FROM {entity}_daily)")
 
 
@@ -627,17 +652,17 @@ INSURANCE_VERSION_TIMELINE_SQL = _with(_history_cte("insurance"),
 
 STREAM_INGEST_BRONZE_SQL = "SELECT * FROM visit_feed"
 
+_RUN1 = "TIMESTAMP '2025-07-01 00:00:00'"
 STG_BILLING_INCREMENTAL_SQL = (
-    "WITH run1 AS (" + _stg_cte("billing").split(" AS (", 1)[1].rsplit(")", 1)[0].replace(
-        "FROM billing_feed", "FROM billing_feed WHERE ingestion_timestamp IS NULL OR ingestion_timestamp < "
-        "TIMESTAMP '2025-07-01 00:00:00'").replace(RUN + " AS processed_at", "TIMESTAMP '2025-07-01 00:00:00' AS "
-                                                                            "processed_at") + "), "
+    "WITH first_feed AS (SELECT * FROM billing_feed WHERE ingestion_timestamp IS NULL OR ingestion_timestamp < "
+    + _RUN1 + "), " + _stg_cte("billing", "first_feed").replace("stg_billing AS", "run1_staged AS", 1) + ", "
+    "run1 AS (SELECT * REPLACE (" + _RUN1 + " AS processed_at) FROM run1_staged), "
     "mark AS (SELECT max(ingestion_timestamp) AS t FROM run1), "
     "mark_seq AS (SELECT coalesce(max(sequence), 0) AS s FROM run1 WHERE ingestion_timestamp = (SELECT t FROM mark)), "
     "delta AS (SELECT * FROM billing_feed WHERE ingestion_timestamp > (SELECT t FROM mark) OR "
     "(ingestion_timestamp = (SELECT t FROM mark) AND sequence > (SELECT s FROM mark_seq))), "
-    "run2 AS (" + _stg_cte("billing").split(" AS (", 1)[1].rsplit(")", 1)[0].replace("FROM billing_feed", "FROM delta")
-    + ") SELECT * FROM run1 WHERE billing_id IS NULL OR billing_id NOT IN (SELECT billing_id FROM run2 WHERE "
+    + _stg_cte("billing", "delta").replace("stg_billing AS", "run2 AS", 1) +
+    " SELECT * FROM run1 WHERE billing_id IS NULL OR billing_id NOT IN (SELECT billing_id FROM run2 WHERE "
     "billing_id IS NOT NULL) UNION ALL SELECT * FROM run2")
 
 # Jobs whose result these statements state, by job name.

@@ -8,21 +8,26 @@ from careworks import jobs
 from careworks.plans.equivalent_sql import QUERY_SQL
 from tests.compare import diff, duckdb_over
 
-SCALE = "sf0.01"
+SCALES = ["sf0.01", "odd"]
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return os.path.join(data_dir, SCALE)
+_connections = {}
 
 
-@pytest.fixture(scope="module")
-def con(folder):
-    return duckdb_over(folder)
+def _folder(data_dir, scale):
+    if scale == "odd":
+        return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.isdir(
+            os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    return os.path.join(data_dir, scale)
 
 
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(QUERY_SQL))
-def test_job_matches_sql(spark, folder, con, name):
+def test_job_matches_sql(spark, data_dir, scale, name):
+    folder = _folder(data_dir, scale)
+    if folder not in _connections:
+        _connections[folder] = duckdb_over(folder)
+    con = _connections[folder]
     df = getattr(jobs, name)(spark, folder)
     problem = diff(df, con, QUERY_SQL[name])
     assert problem is None, f"{name}: {problem}"
