@@ -141,6 +141,12 @@ def revenue_analytics(spark, root):
     return marts.revenue_analytics(wh.fact_billing, wh.dim_date, AS_OF)
 
 
+def revenue_analytics_one_policy(spark, root):
+    """Monthly revenue with each current bill counted once, whatever its patient's number of policies."""
+    wh = _wh(spark, root)
+    return marts.revenue_analytics(wh.fact_billing_one_policy, wh.dim_date, AS_OF)
+
+
 def claims_analytics(spark, root):
     wh = _wh(spark, root)
     return marts.claims_analytics(wh.fact_billing_history, wh.dim_patient_current, wh.dim_insurance_current,
@@ -321,6 +327,12 @@ def ingest_diagnosis_json_files(spark: SparkSession, root: str) -> DataFrame:
     return bronze.select(*columns)
 
 
+def landing_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per routed landing file: records loaded, quarantined, and whether the file was rejected."""
+    from careworks.sources.landing import load_report
+    return load_report(read_table(spark, root, "landing_files"))
+
+
 def stream_ingest_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Stream the visit feed's files into bronze (then restart once, adding nothing)."""
     base = work_dir(spark, "stream_ingest")

@@ -665,6 +665,12 @@ STG_BILLING_INCREMENTAL_SQL = (
     " SELECT * FROM run1 WHERE billing_id IS NULL OR billing_id NOT IN (SELECT billing_id FROM run2 WHERE "
     "billing_id IS NOT NULL) UNION ALL SELECT * FROM run2")
 
+FACT_BILLING_ONE_POLICY_CTE = ("fact_billing_one_policy AS ("
+                               + FACT_BILLING_ONE_POLICY_SQL[len(_with(*_BILLING_BASE)):] + ")")
+REVENUE_ANALYTICS_ONE_POLICY_SQL = (_with(*_BILLING_BASE, FACT_BILLING_ONE_POLICY_CTE)
+                                    + REVENUE_ANALYTICS_SQL[len(_with(*_BILLING_BASE, FACT_BILLING_CTE)):]
+                                    .replace("FROM fact_billing f", "FROM fact_billing_one_policy f"))
+
 # Jobs whose result these statements state, by job name.
 QUERY_SQL = {
     **STG_SQL, **SNAPSHOT_SQL,
@@ -681,7 +687,8 @@ QUERY_SQL = {
     "fact_medication_history": FACT_MEDICATION_HISTORY_SQL, "fact_medication_versions": FACT_MEDICATION_VERSIONS_SQL,
     "fact_billing_one_policy": FACT_BILLING_ONE_POLICY_SQL,
     "patient_360": PATIENT_360_SQL, "patient_health_summary": PATIENT_HEALTH_SUMMARY_SQL,
-    "revenue_analytics": REVENUE_ANALYTICS_SQL, "claims_analytics": CLAIMS_ANALYTICS_SQL,
+    "revenue_analytics": REVENUE_ANALYTICS_SQL, "revenue_analytics_one_policy": REVENUE_ANALYTICS_ONE_POLICY_SQL,
+    "claims_analytics": CLAIMS_ANALYTICS_SQL,
     "doctors_performance": DOCTORS_PERFORMANCE_SQL, "department_performance": DEPARTMENT_PERFORMANCE_SQL,
     "executive_dashboard": EXECUTIVE_DASHBOARD_SQL, "readmission_analytics": READMISSION_ANALYTICS_SQL,
     "readmission_known_patients": READMISSION_KNOWN_PATIENTS_SQL, "patient_risk_score": PATIENT_RISK_SCORE_SQL,
