@@ -35,19 +35,22 @@ STATE_TIME = "2025-06-30 12:00:00"
 FIRST_RUN_TIME = "2025-07-01 00:00:00"
 
 
-def _wh(spark: SparkSession, root: str) -> Warehouse:
+def _wh(spark: SparkSession, root: str, store: str | None = None) -> Warehouse:
+    """Layers planned from the feeds, or read from a store that ``refresh_warehouse`` wrote."""
+    if store is not None:
+        return Warehouse.from_store(spark, root, store, AS_OF)
     return Warehouse(spark, root, AS_OF)
 
 
 # ---------------------------------------------------------------- staging
 
-def stg_patient(spark, root): return _wh(spark, root).stg("patient")
-def stg_visit(spark, root): return _wh(spark, root).stg("visit")
-def stg_diagnosis(spark, root): return _wh(spark, root).stg("diagnosis")
-def stg_medication(spark, root): return _wh(spark, root).stg("medication")
-def stg_lab_result(spark, root): return _wh(spark, root).stg("lab_result")
-def stg_billing(spark, root): return _wh(spark, root).stg("billing")
-def stg_insurance(spark, root): return _wh(spark, root).stg("insurance")
+def stg_patient(spark, root, store=None): return _wh(spark, root, store).stg("patient")
+def stg_visit(spark, root, store=None): return _wh(spark, root, store).stg("visit")
+def stg_diagnosis(spark, root, store=None): return _wh(spark, root, store).stg("diagnosis")
+def stg_medication(spark, root, store=None): return _wh(spark, root, store).stg("medication")
+def stg_lab_result(spark, root, store=None): return _wh(spark, root, store).stg("lab_result")
+def stg_billing(spark, root, store=None): return _wh(spark, root, store).stg("billing")
+def stg_insurance(spark, root, store=None): return _wh(spark, root, store).stg("insurance")
 
 
 def stg_billing_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -63,15 +66,16 @@ def stg_billing_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
-def patient_snapshot(spark, root): return _wh(spark, root).history("patient")
-def insurance_snapshot(spark, root): return _wh(spark, root).history("insurance")
-def billing_snapshot(spark, root): return _wh(spark, root).history("billing")
-def visit_snapshot(spark, root): return _wh(spark, root).history("visit")
-def medication_snapshot(spark, root): return _wh(spark, root).history("medication")
+def patient_snapshot(spark, root, store=None): return _wh(spark, root, store).history("patient")
+def insurance_snapshot(spark, root, store=None): return _wh(spark, root, store).history("insurance")
+def billing_snapshot(spark, root, store=None): return _wh(spark, root, store).history("billing")
+def visit_snapshot(spark, root, store=None): return _wh(spark, root, store).history("visit")
+def medication_snapshot(spark, root, store=None): return _wh(spark, root, store).history("medication")
 
 
-def patient_state_as_of(spark: SparkSession, root: str, t: str = STATE_TIME) -> DataFrame:
-    history = _wh(spark, root).history("patient")
+def patient_state_as_of(spark: SparkSession, root: str, store: str | None = None,
+                        t: str = STATE_TIME) -> DataFrame:
+    history = _wh(spark, root, store).history("patient")
     columns = ["patient_id", "first_name", "last_name", "date_of_birth", "gender", "ssn", "email", "phone",
                "address", "insurance_number", "insurance_company", "medical_history", "valid_from", "valid_to"]
     return state_at(history, t).select(*columns)
@@ -89,166 +93,167 @@ def audited_policy(spark: SparkSession, root: str) -> str | None:
     return row["multi"] if row["multi"] is not None else row["any"]
 
 
-def insurance_version_timeline(spark: SparkSession, root: str, insurance_id: str | None = None) -> DataFrame:
+def insurance_version_timeline(spark: SparkSession, root: str, store: str | None = None,
+                               insurance_id: str | None = None) -> DataFrame:
     insurance_id = insurance_id if insurance_id is not None else audited_policy(spark, root)
-    history = _wh(spark, root).history("insurance")
+    history = _wh(spark, root, store).history("insurance")
     return version_timeline(history, "insurance_id", insurance_id,
                             ["insurance_id", "plan_name", "status", "coverage_amount", "valid_from", "valid_to"])
 
 
 # ---------------------------------------------------------------- dimensions
 
-def dim_patient(spark, root): return _wh(spark, root).dim_patient
-def dim_patient_current(spark, root): return _wh(spark, root).dim_patient_current
-def dim_patient_history(spark, root): return _wh(spark, root).dim_patient_history
-def dim_insurance(spark, root): return _wh(spark, root).dim_insurance
-def dim_insurance_current(spark, root): return _wh(spark, root).dim_insurance_current
-def dim_insurance_history(spark, root): return _wh(spark, root).dim_insurance_history
-def dim_doctor(spark, root): return _wh(spark, root).dim_doctor
-def dim_department(spark, root): return _wh(spark, root).dim_department
+def dim_patient(spark, root, store=None): return _wh(spark, root, store).dim_patient
+def dim_patient_current(spark, root, store=None): return _wh(spark, root, store).dim_patient_current
+def dim_patient_history(spark, root, store=None): return _wh(spark, root, store).dim_patient_history
+def dim_insurance(spark, root, store=None): return _wh(spark, root, store).dim_insurance
+def dim_insurance_current(spark, root, store=None): return _wh(spark, root, store).dim_insurance_current
+def dim_insurance_history(spark, root, store=None): return _wh(spark, root, store).dim_insurance_history
+def dim_doctor(spark, root, store=None): return _wh(spark, root, store).dim_doctor
+def dim_department(spark, root, store=None): return _wh(spark, root, store).dim_department
 
 
 # ---------------------------------------------------------------- facts
 
-def fact_visit(spark, root): return _wh(spark, root).fact_visit
-def fact_diagnosis(spark, root): return _wh(spark, root).fact_diagnosis
-def fact_medication(spark, root): return _wh(spark, root).fact_medication
-def fact_lab_result(spark, root): return _wh(spark, root).fact_lab_result
-def fact_billing(spark, root): return _wh(spark, root).fact_billing
-def fact_billing_history(spark, root): return _wh(spark, root).fact_billing_history
-def fact_billing_current(spark, root): return _wh(spark, root).fact_billing_current
-def fact_medication_history(spark, root): return _wh(spark, root).fact_medication_history
-def fact_medication_versions(spark, root): return _wh(spark, root).fact_medication_versions
-def fact_billing_one_policy(spark, root): return _wh(spark, root).fact_billing_one_policy
+def fact_visit(spark, root, store=None): return _wh(spark, root, store).fact_visit
+def fact_diagnosis(spark, root, store=None): return _wh(spark, root, store).fact_diagnosis
+def fact_medication(spark, root, store=None): return _wh(spark, root, store).fact_medication
+def fact_lab_result(spark, root, store=None): return _wh(spark, root, store).fact_lab_result
+def fact_billing(spark, root, store=None): return _wh(spark, root, store).fact_billing
+def fact_billing_history(spark, root, store=None): return _wh(spark, root, store).fact_billing_history
+def fact_billing_current(spark, root, store=None): return _wh(spark, root, store).fact_billing_current
+def fact_medication_history(spark, root, store=None): return _wh(spark, root, store).fact_medication_history
+def fact_medication_versions(spark, root, store=None): return _wh(spark, root, store).fact_medication_versions
+def fact_billing_one_policy(spark, root, store=None): return _wh(spark, root, store).fact_billing_one_policy
 
 
 # ---------------------------------------------------------------- marts
 
-def patient_360(spark, root):
-    wh = _wh(spark, root)
+def patient_360(spark, root, store=None):
+    wh = _wh(spark, root, store)
     return marts.patient_360(wh.dim_patient_current, wh.dim_insurance_current, wh.fact_visit, wh.fact_diagnosis,
                              wh.fact_medication, wh.fact_lab_result, wh.fact_billing, AS_OF)
 
 
-def patient_health_summary(spark, root):
-    wh = _wh(spark, root)
+def patient_health_summary(spark, root, store=None):
+    wh = _wh(spark, root, store)
     return marts.patient_health_summary(wh.dim_patient_current, wh.fact_visit, wh.fact_diagnosis,
                                         wh.fact_medication, wh.fact_lab_result, AS_OF)
 
 
-def revenue_analytics(spark, root):
-    wh = _wh(spark, root)
+def revenue_analytics(spark, root, store=None):
+    wh = _wh(spark, root, store)
     return marts.revenue_analytics(wh.fact_billing, wh.dim_date, AS_OF)
 
 
-def revenue_analytics_one_policy(spark, root):
+def revenue_analytics_one_policy(spark, root, store=None):
     """Monthly revenue with each current bill counted once, whatever its patient's number of policies."""
-    wh = _wh(spark, root)
+    wh = _wh(spark, root, store)
     return marts.revenue_analytics(wh.fact_billing_one_policy, wh.dim_date, AS_OF)
 
 
-def claims_analytics(spark, root):
-    wh = _wh(spark, root)
+def claims_analytics(spark, root, store=None):
+    wh = _wh(spark, root, store)
     return marts.claims_analytics(wh.fact_billing_history, wh.dim_patient_current, wh.dim_insurance_current,
                                   wh.dim_date, AS_OF)
 
 
-def doctors_performance(spark, root):
-    wh = _wh(spark, root)
+def doctors_performance(spark, root, store=None):
+    wh = _wh(spark, root, store)
     return marts.doctors_performance(wh.fact_visit, wh.fact_diagnosis, wh.fact_billing_history, wh.dim_doctor,
                                      wh.dim_date, AS_OF)
 
 
-def department_performance(spark, root):
-    wh = _wh(spark, root)
+def department_performance(spark, root, store=None):
+    wh = _wh(spark, root, store)
     return marts.department_performance(wh.fact_visit, wh.fact_diagnosis, wh.fact_billing_history, wh.dim_date,
                                         AS_OF)
 
 
-def executive_dashboard(spark, root):
-    wh = _wh(spark, root)
+def executive_dashboard(spark, root, store=None):
+    wh = _wh(spark, root, store)
     return marts.executive_dashboard(wh.fact_visit, wh.fact_billing_current)
 
 
-def readmission_analytics(spark, root):
-    return marts.readmission_analytics(_wh(spark, root).fact_visit)
+def readmission_analytics(spark, root, store=None):
+    return marts.readmission_analytics(_wh(spark, root, store).fact_visit)
 
 
-def readmission_known_patients(spark, root):
-    return marts.readmission_analytics(_wh(spark, root).fact_visit, known_patients_only=True)
+def readmission_known_patients(spark, root, store=None):
+    return marts.readmission_analytics(_wh(spark, root, store).fact_visit, known_patients_only=True)
 
 
-def patient_risk_score(spark, root):
-    wh = _wh(spark, root)
+def patient_risk_score(spark, root, store=None):
+    wh = _wh(spark, root, store)
     return marts.patient_risk_score(wh.dim_patient, wh.fact_visit, wh.fact_diagnosis, wh.fact_medication,
                                     wh.fact_lab_result, AS_OF)
 
 
-def patient_risk_score_current(spark, root):
-    wh = _wh(spark, root)
+def patient_risk_score_current(spark, root, store=None):
+    wh = _wh(spark, root, store)
     return marts.patient_risk_score(wh.dim_patient_current, wh.fact_visit, wh.fact_diagnosis, wh.fact_medication,
                                     wh.fact_lab_result, AS_OF)
 
 
-def medication_adherence(spark, root):
-    return marts.medication_adherence(_wh(spark, root).fact_medication, AS_OF)
+def medication_adherence(spark, root, store=None):
+    return marts.medication_adherence(_wh(spark, root, store).fact_medication, AS_OF)
 
 
-def lab_trend_analytics(spark, root):
-    return marts.lab_trend_analytics(_wh(spark, root).fact_lab_result, AS_OF)
+def lab_trend_analytics(spark, root, store=None):
+    return marts.lab_trend_analytics(_wh(spark, root, store).fact_lab_result, AS_OF)
 
 
-def doctors_performance_deduped(spark, root):
-    wh = _wh(spark, root)
+def doctors_performance_deduped(spark, root, store=None):
+    wh = _wh(spark, root, store)
     return marts.doctors_performance_deduped(wh.fact_visit, wh.fact_billing_one_policy, wh.dim_doctor, wh.dim_date)
 
 
-def claims_current_only(spark, root):
-    wh = _wh(spark, root)
+def claims_current_only(spark, root, store=None):
+    wh = _wh(spark, root, store)
     return marts.claims_current_only(wh.stg("billing"), wh.dim_patient_current, wh.dim_insurance_current)
 
 
-def approx_unique_patients_monthly(spark, root):
-    return marts.approx_unique_patients_monthly(_wh(spark, root).fact_visit)
+def approx_unique_patients_monthly(spark, root, store=None):
+    return marts.approx_unique_patients_monthly(_wh(spark, root, store).fact_visit)
 
 
-def visits_by_department(spark, root):
-    return marts.visits_by_department(_wh(spark, root).fact_visit)
+def visits_by_department(spark, root, store=None):
+    return marts.visits_by_department(_wh(spark, root, store).fact_visit)
 
 
-def bills_with_status(spark, root):
-    return marts.bills_with_status(_wh(spark, root).stg("billing"))
+def bills_with_status(spark, root, store=None):
+    return marts.bills_with_status(_wh(spark, root, store).stg("billing"))
 
 
-def billing_status_standardized(spark, root):
-    return _wh(spark, root).stg("billing").select(
+def billing_status_standardized(spark, root, store=None):
+    return _wh(spark, root, store).stg("billing").select(
         "billing_id", "billing_status", standardize_billing_status("billing_status").alias("standardized_status"))
 
 
-def diagnosis_severity_standardized(spark, root):
-    return _wh(spark, root).stg("diagnosis").select(
+def diagnosis_severity_standardized(spark, root, store=None):
+    return _wh(spark, root, store).stg("diagnosis").select(
         "diagnosis_id", "severity", clean_severity("severity").alias("standardized_severity"))
 
 
 # ---------------------------------------------------------------- quality
 
-def quality_test_report(spark, root): return checks.quality_test_report(_wh(spark, root), AS_OF)
-def not_null_violations(spark, root): return checks.not_null_violations(_wh(spark, root))
-def unique_violations(spark, root): return checks.unique_violations(_wh(spark, root))
-def accepted_values_violations(spark, root): return checks.accepted_values_violations(_wh(spark, root))
-def freshness_report(spark, root): return checks.freshness_report(_wh(spark, root), AS_OF)
-def row_count_report(spark, root): return checks.row_count_report(_wh(spark, root))
-def null_profile(spark, root): return checks.null_profile(_wh(spark, root))
-def duplicate_key_report(spark, root): return checks.duplicate_key_report(_wh(spark, root))
-def orphan_report(spark, root): return checks.orphan_report(_wh(spark, root))
-def future_dated_rows(spark, root): return checks.future_dated_rows(_wh(spark, root), AS_OF)
-def inverted_policy_ranges(spark, root): return checks.inverted_policy_ranges(_wh(spark, root))
-def status_frequency(spark, root): return checks.status_frequency(_wh(spark, root))
-def layer_count_comparison(spark, root): return checks.layer_count_comparison(_wh(spark, root))
+def quality_test_report(spark, root, store=None): return checks.quality_test_report(_wh(spark, root, store), AS_OF)
+def not_null_violations(spark, root, store=None): return checks.not_null_violations(_wh(spark, root, store))
+def unique_violations(spark, root, store=None): return checks.unique_violations(_wh(spark, root, store))
+def accepted_values_violations(spark, root, store=None): return checks.accepted_values_violations(_wh(spark, root, store))
+def freshness_report(spark, root, store=None): return checks.freshness_report(_wh(spark, root, store), AS_OF)
+def row_count_report(spark, root, store=None): return checks.row_count_report(_wh(spark, root, store))
+def null_profile(spark, root, store=None): return checks.null_profile(_wh(spark, root, store))
+def duplicate_key_report(spark, root, store=None): return checks.duplicate_key_report(_wh(spark, root, store))
+def orphan_report(spark, root, store=None): return checks.orphan_report(_wh(spark, root, store))
+def future_dated_rows(spark, root, store=None): return checks.future_dated_rows(_wh(spark, root, store), AS_OF)
+def inverted_policy_ranges(spark, root, store=None): return checks.inverted_policy_ranges(_wh(spark, root, store))
+def status_frequency(spark, root, store=None): return checks.status_frequency(_wh(spark, root, store))
+def layer_count_comparison(spark, root, store=None): return checks.layer_count_comparison(_wh(spark, root, store))
 
 
-def mart_reconciliation(spark, root):
-    return checks.mart_reconciliation(department_performance(spark, root), _wh(spark, root).fact_visit)
+def mart_reconciliation(spark, root, store=None):
+    return checks.mart_reconciliation(department_performance(spark, root, store), _wh(spark, root, store).fact_visit)
 
 
 # ---------------------------------------------------------------- security
@@ -261,37 +266,37 @@ def sample_doctor_login(spark: SparkSession, root: str) -> str | None:
     return row["u"].upper() if row and row["u"] is not None else None
 
 
-def masked_patient_extract(spark, root, roles=(ANALYST,)):
-    return security.masked_patient_extract(_wh(spark, root).dim_patient, Principal.of(None, *roles))
+def masked_patient_extract(spark, root, store=None, roles=(ANALYST,)):
+    return security.masked_patient_extract(_wh(spark, root, store).dim_patient, Principal.of(None, *roles))
 
 
-def doctor_entitled_patients(spark, root, user: str | None = None):
-    wh = _wh(spark, root)
+def doctor_entitled_patients(spark, root, store=None, user: str | None = None):
+    wh = _wh(spark, root, store)
     user = user if user is not None else sample_doctor_login(spark, root)
     return security.doctor_entitled_patients(wh.feed("doctor_access"), wh.fact_visit, user)
 
 
-def row_filtered_patients(spark, root, user: str | None = None, roles=(DOCTOR,)):
-    wh = _wh(spark, root)
+def row_filtered_patients(spark, root, store=None, user: str | None = None, roles=(DOCTOR,)):
+    wh = _wh(spark, root, store)
     user = user if user is not None else sample_doctor_login(spark, root)
     return security.row_filtered_patients(wh.dim_patient, Principal.of(user, *roles), wh.feed("doctor_access"),
                                           wh.fact_visit)
 
 
-def protected_patient_read(spark, root, user: str | None = None, roles=(DOCTOR,)):
-    wh = _wh(spark, root)
+def protected_patient_read(spark, root, store=None, user: str | None = None, roles=(DOCTOR,)):
+    wh = _wh(spark, root, store)
     user = user if user is not None else sample_doctor_login(spark, root)
     return security.protected_patient_read(wh.dim_patient, Principal.of(user, *roles), wh.feed("doctor_access"),
                                            wh.fact_visit)
 
 
-def doctor_patient_pairs_top100(spark, root):
-    return security.doctor_patient_pairs(_wh(spark, root).fact_visit, 100)
+def doctor_patient_pairs_top100(spark, root, store=None):
+    return security.doctor_patient_pairs(_wh(spark, root, store).fact_visit, 100)
 
 
 # ---------------------------------------------------------------- landing and streams
 
-def landing_file_listing(spark, root):
+def landing_file_listing(spark, root, store=None):
     return route_landing_files(read_table(spark, root, "landing_files"))
 
 

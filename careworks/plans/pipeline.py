@@ -10,6 +10,7 @@ recomputes from the last written table.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,17 +54,30 @@ def _marts(wh: Warehouse, as_of) -> dict:
     }
 
 
-def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime | str = AS_OF) -> DataFrame:
+def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime | str = AS_OF,
+            parallel_writes: int = 4) -> DataFrame:
     """Run every layer from the feeds under ``root`` into tables under ``store_root``.
 
-    Returns one row per table written: layer, table_name, version path and
-    row count (read from the written files).
+    Tables of one layer do not depend on each other, so up to
+    ``parallel_writes`` of them are written at once (Spark runs jobs
+    submitted from several threads side by side); a layer starts only when
+    the one it reads is fully written. Returns one row per table written:
+    layer, table_name, version path and row count (read from the files).
     """
     store = TableStore(spark, store_root)
     written: list[tuple[str, str, str]] = []
+    pending: list[tuple[str, str, callable]] = []
 
-    def save(layer: str, name: str, df: DataFrame) -> None:
-        written.append((layer, name, store.write(df, name)))
+    def save(layer: str, name: str, build) -> None:
+        pending.append((layer, name, build))
+
+    def flush() -> None:
+        def run(item):
+            layer, name, build = item
+            return layer, name, store.write(build() if callable(build) else build, name)
+        with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+            written.extend(pool.map(run, pending))
+        pending.clear()
 
     loader = LandingLoader(store, as_of)
     landing = read_table(spark, root, "landing_files")
@@ -74,6 +88,7 @@ def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime
         bronze = read_table(spark, root, entity.feed)
         target = store.read(f"stg_{name}") if store.exists(f"stg_{name}") else None
         save("staging", f"stg_{name}", stage(entity, bronze, as_of, target))
+    flush()
 
     for name in HISTORY_ENTITIES:
         entity = ENTITIES[name]
@@ -83,19 +98,30 @@ def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime
         else:
             history = build_history(entity, read_table(spark, root, entity.feed), as_of)
         save("history", history_name, history)
+    flush()
 
     reuse = frozenset([f"stg_{n}" for n in ENTITIES] + [f"{n}_snapshot" for n in HISTORY_ENTITIES])
     wh = Warehouse(spark, root, as_of, store, reuse)
     for name in DIMENSIONS:
         save("dimension", name, getattr(wh, name))
+    flush()
     reuse = reuse | frozenset(DIMENSIONS)
     wh = Warehouse(spark, root, as_of, store, reuse)
     for name in FACTS:
         save("fact", name, getattr(wh, name))
+    flush()
     wh = Warehouse(spark, root, as_of, store, reuse | frozenset(FACTS))
     for name, build in _marts(wh, as_of).items():
-        save("mart", name, build())
-    save("quality", "quality_test_report", checks.quality_test_report(wh, as_of))
-
-    rows = [(layer, name, path, spark.read.parquet(path).count()) for layer, name, path in written]
-    return spark.createDataFrame(rows, "layer string, table_name string, path string, row_count bigint")
+        save("mart", name, build)
+    save("quality", "quality_test_report", lambda: checks.quality_test_report(wh, as_of))
+    flush()
+
+    # One small aggregate per written table, evaluated together when the
+    # manifest is read.
+    counts = [spark.read.parquet(path).agg(F.count("*").alias("row_count")).select(
+        F.lit(i).alias("_order"), F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
+        F.lit(path).alias("path"), "row_count") for i, (layer, name, path) in enumerate(written)]
+    manifest = counts[0]
+    for frame in counts[1:]:
+        manifest = manifest.unionByName(frame)
+    return manifest.orderBy("_order").drop("_order")
