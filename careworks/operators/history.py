@@ -39,7 +39,8 @@ def replay_history(changes: DataFrame, key: str, ts: str = TS, seq: str = SEQ) -
             .withColumn("valid_to", F.lead(F.col(ts)).over(by_key)))
 
 
-def scd2_apply(history: DataFrame | None, staged: DataFrame, key: str, ts: str = TS) -> DataFrame:
+def scd2_apply(history: DataFrame | None, staged: DataFrame, key: str, ts: str = TS,
+               since_mark: bool = True) -> DataFrame:
     """Advance history by one snapshot run over the current staged table.
 
     - an unseen key opens a version at its ``updated_at``;
@@ -48,6 +49,11 @@ def scd2_apply(history: DataFrame | None, staged: DataFrame, key: str, ts: str =
     - an equal, earlier or NULL ``updated_at`` changes nothing, so repeating
       a run changes nothing;
     - keys missing from the staged table stay open.
+
+    With ``since_mark`` only staged rows loaded after the history's newest
+    ``valid_from`` are compared: every earlier staged row was already
+    applied by an earlier run, so the join is as large as the run's changes
+    rather than the whole table (one small aggregate finds the mark).
     """
     source = (staged.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
               .withColumn("updated_at", F.col(ts))
@@ -55,6 +61,10 @@ def scd2_apply(history: DataFrame | None, staged: DataFrame, key: str, ts: str =
               .withColumn("valid_to", F.lit(None).cast("timestamp_ntz")))
     if history is None:
         return source
+    if since_mark:
+        mark = history.agg(F.max("valid_from")).first()[0]
+        if mark is not None:
+            source = source.filter(F.col("updated_at") > _ntz(mark))
     columns = history.columns
     source = source.select(*columns)
     closed = history.filter(F.col("valid_to").isNotNull())
