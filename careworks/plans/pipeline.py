@@ -55,7 +55,7 @@ def _marts(wh: Warehouse, as_of) -> dict:
 
 
 def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime | str = AS_OF,
-            parallel_writes: int = 4) -> DataFrame:
+            parallel_writes: int = 8) -> DataFrame:
     """Run every layer from the feeds under ``root`` into tables under ``store_root``.
 
     Tables of one layer do not depend on each other, so up to
