@@ -343,7 +343,8 @@ def stream_ingest_bronze(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream_ingest")
     sink, checkpoint = f"{base}/bronze_visit", f"{base}/_checkpoint"
     ingest_to_bronze(spark, root, VISIT_SCHEMA, sink, checkpoint, file_glob="visit_feed.parquet")
-    return ingest_to_bronze(spark, root, VISIT_SCHEMA, sink, checkpoint, file_glob="visit_feed.parquet")
+    bronze = ingest_to_bronze(spark, root, VISIT_SCHEMA, sink, checkpoint, file_glob="visit_feed.parquet")
+    return bronze.drop("ingestion_date")
 
 
 def stream_refresh_staging(spark: SparkSession, root: str) -> DataFrame:

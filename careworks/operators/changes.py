@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 TS = "ingestion_timestamp"
 SEQ = "sequence"
+# Partition column of bronze tables written by the ingestion stream.
+LOAD_DATE = "ingestion_date"
 # Mark of a table that holds nothing yet, and the sequence assumed at the
 # mark when no row at that time carries one.
 EMPTY_MARK_TIME = dt.datetime(1900, 1, 1)
@@ -73,8 +75,17 @@ def after_mark(mark_time: dt.datetime, mark_sequence: int, ts: str = TS, seq: st
 
 
 def rows_after_mark(source: DataFrame, target: DataFrame, ts: str = TS, seq: str = SEQ) -> DataFrame:
+    """Source rows after the target's mark.
+
+    When the source is partitioned by load date, the mark's date also
+    bounds that column, so only partitions from the mark's day on are
+    listed and read.
+    """
     mark_time, mark_sequence = high_water_mark(target, ts, seq)
-    return source.filter(after_mark(mark_time, mark_sequence, ts, seq))
+    condition = after_mark(mark_time, mark_sequence, ts, seq)
+    if LOAD_DATE in source.columns:
+        condition = condition & (F.col(LOAD_DATE) >= F.lit(mark_time.date().isoformat()).cast("date"))
+    return source.filter(condition)
 
 
 def upsert(target: DataFrame, delta: DataFrame, keys: list[str] | str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careworks.functions.cleanse import clean_string, null_if_blank, whole_number
-from careworks.operators.changes import latest_per_key, rows_after_mark, upsert
+from careworks.operators.changes import LOAD_DATE, latest_per_key, rows_after_mark, upsert
 
 
 @dataclass(frozen=True)
@@ -92,5 +92,5 @@ def stage(entity: Entity, bronze: DataFrame, as_of: dt.datetime | str,
     key replace the matching staged rows.
     """
     delta = bronze if target is None else rows_after_mark(bronze, target)
-    newest = cleanse(entity, latest_per_key(delta, entity.key), as_of)
+    newest = cleanse(entity, latest_per_key(delta.drop(LOAD_DATE), entity.key), as_of)
     return newest if target is None else upsert(target, newest, entity.key)

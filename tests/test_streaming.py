@@ -37,7 +37,7 @@ def test_ingest_restarts_add_nothing(spark, data_dir):
     spark.createDataFrame(rows[half:], VISIT_SCHEMA).coalesce(1).write.parquet(os.path.join(source, "batch_2"))
     ingest_to_bronze(spark, source + "/*", VISIT_SCHEMA, sink, checkpoint)
     final = ingest_to_bronze(spark, source + "/*", VISIT_SCHEMA, sink, checkpoint)
-    assert sorted(map(repr, final.collect())) == sorted(map(repr, rows))
+    assert sorted(map(repr, final.drop("ingestion_date").collect())) == sorted(map(repr, rows))
 
 
 def test_micro_batches_equal_one_staging_run(spark, data_dir):
@@ -56,3 +56,24 @@ def test_micro_batches_equal_one_staging_run(spark, data_dir):
     assert rows(staged) == rows(full)
     history = store.read("visit_snapshot")
     assert history.where("valid_to IS NULL").count() == full.where("visit_id IS NOT NULL").count()
+
+
+def test_incremental_staging_prunes_bronze_partitions(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    feed = read_table(spark, root, "visit_feed")
+    base = work_dir(spark, "test-stream-prune")
+    source = os.path.join(base, "incoming")
+    feed.coalesce(1).write.parquet(os.path.join(source, "all"))
+    bronze = ingest_to_bronze(spark, source + "/*", VISIT_SCHEMA, os.path.join(base, "bronze"),
+                              os.path.join(base, "_checkpoint"))
+    first = stage(VISIT, bronze.where("ingestion_timestamp < timestamp_ntz'2025-06-01 00:00:00'"), "2025-06-01")
+    first = spark.createDataFrame(first.collect(), first.schema)
+    second = stage(VISIT, bronze, "2026-01-01", target=first)
+    plan = second._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingestion_date" in plan
+    assert "ingestion_date" not in second.columns
+    # Incremental runs never take rows without a load time; a full refresh of the rest is the same.
+    full = stage(VISIT, feed.where("ingestion_timestamp IS NOT NULL"), "2026-01-01")
+    def rows(df):
+        return sorted(map(repr, df.where("visit_id IS NOT NULL").drop("processed_at").collect()))
+    assert rows(second) == rows(full)
