@@ -39,9 +39,15 @@ def zero_if_null(c: str) -> Column:
 
 
 def _visit_counts(status: str = "visit_status", visit: str = "visit_id") -> list[Column]:
+    """Distinct visits in total and per final status.
+
+    A fact row's ID is unique in its fact (staging keeps one row per key),
+    so these distinct counts are plain counts of non-NULL IDs; that avoids
+    the row expansion Spark needs for several distinct aggregates at once.
+    """
     def visits_with(s):
-        return F.count_distinct(F.when(F.col(status) == s, F.col(visit)))
-    return [F.count_distinct(F.col(visit)).alias("total_visits"),
+        return F.count(F.when(F.col(status) == s, F.col(visit)))
+    return [F.count(F.col(visit)).alias("total_visits"),
             visits_with("COMPLETED").alias("completed_visits"),
             visits_with("CANCELLED").alias("cancelled_visits"),
             visits_with("NO_SHOW").alias("no_show_visits")]
@@ -249,7 +255,7 @@ def doctors_performance(fact_visit: DataFrame, fact_diagnosis: DataFrame, fact_b
         F.sum(F.col("_denied") * F.col("_w")).alias("_denied"))
     diagnoses = (v.select("visit_id", *group).where(F.col("visit_id").isNotNull())
                  .join(fact_diagnosis.select("visit_id", "diagnosis_id"), on="visit_id", how="inner")
-                 .groupBy(*group).agg(F.count_distinct("diagnosis_id").alias("total_diagnoses")))
+                 .groupBy(*group).agg(F.count("diagnosis_id").alias("total_diagnoses")))
     claims = _claims_by_group(v, fact_billing_history, group)
     out = _null_safe_join(_null_safe_join(visits, diagnoses, group), claims, group)
     docs = dim_doctor.select(F.col("doctor_sk").alias("_d_sk"), "doctor_id")
@@ -272,7 +278,7 @@ def doctors_performance_deduped(fact_visit: DataFrame, fact_billing_one_policy:
     """Doctor daily billing with each current bill counted once per doctor and day."""
     group = ["doctor_sk", "date_sk"]
     v = fact_visit.select("visit_id", "patient_sk", "doctor_sk", "date_sk")
-    visits = v.groupBy(*group).agg(F.count_distinct("visit_id").alias("total_visits"))
+    visits = v.groupBy(*group).agg(F.count("visit_id").alias("total_visits"))
     members = v.where(F.col("patient_sk").isNotNull() & F.col("date_sk").isNotNull()).select(
         *group, F.col("patient_sk").alias("_b_patient"), F.col("date_sk").alias("_b_date")).distinct()
     bills = fact_billing_one_policy.where(F.col("patient_sk").isNotNull() & F.col("date_sk").isNotNull()).select(
@@ -311,7 +317,7 @@ def department_performance(fact_visit: DataFrame, fact_diagnosis: DataFrame, fac
     claims = _claims_by_group(v, fact_billing_history, group)
     diagnoses = (fact_visit.select("visit_id", *group).where(F.col("visit_id").isNotNull())
                  .join(fact_diagnosis.select("visit_id", "diagnosis_id"), on="visit_id", how="inner")
-                 .groupBy(*group).agg(F.count_distinct("diagnosis_id").alias("total_diagnoses")))
+                 .groupBy(*group).agg(F.count("diagnosis_id").alias("total_diagnoses")))
     out = (visits.join(billing, on=group, how="left").join(claims, on=group, how="left")
            .join(diagnoses, on=group, how="left"))
     out = _with_calendar(out, dim_date, "performance")
@@ -382,6 +388,9 @@ def patient_risk_score(patients: DataFrame, fact_visit: DataFrame, fact_diagnosi
                        fact_medication: DataFrame, fact_lab_result: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Rule-based risk score (0-100) and band, one row per row of ``patients``.
 
+    Visit, medication and lab IDs are unique in their facts, so the
+    features' distinct counts are plain counts.
+
     ``patients`` is the patient dimension (one row per version, as
     published) or its current rows (one per patient). Readmissions are the
     flags of the readmission mart; those of known patients do not depend on
@@ -391,16 +400,16 @@ def patient_risk_score(patients: DataFrame, fact_visit: DataFrame, fact_diagnosi
     since = F.date_sub(F.to_date(run_time(as_of)), RECENT_VISIT_DAYS)
     completed = fact_visit.where(known & (F.col("visit_status") == "COMPLETED"))
     visits = completed.groupBy("patient_id").agg(
-        F.count_distinct("visit_id").alias("total_visits"),
-        F.count_distinct(F.when(F.col("appointment_date") >= since, F.col("visit_id"))).alias("visits_last_30_days"))
+        F.count("visit_id").alias("total_visits"),
+        F.count(F.when(F.col("appointment_date") >= since, F.col("visit_id"))).alias("visits_last_30_days"))
     readmitted = (readmission_analytics(fact_visit, known_patients_only=True).where(F.col("is_readmission"))
-                  .groupBy("patient_id").agg(F.count_distinct("visit_id").alias("readmissions_30_day")))
+                  .groupBy("patient_id").agg(F.count("visit_id").alias("readmissions_30_day")))
     meds = (fact_medication.where(known & (F.col("status") == "ACTIVE")).groupBy("patient_id")
-            .agg(F.count_distinct("medication_id").alias("active_medications")))
+            .agg(F.count("medication_id").alias("active_medications")))
     severe = (fact_diagnosis.where(known).groupBy("patient_id")
               .agg(F.max(F.when(F.col("severity") == "SEVERE", 1).otherwise(0)).alias("has_severe_diagnosis")))
     labs = (fact_lab_result.where(known & (F.col("result_status") == "ABNORMAL")).groupBy("patient_id")
-            .agg(F.count_distinct("lab_id").alias("abnormal_labs")))
+            .agg(F.count("lab_id").alias("abnormal_labs")))
     out = patients.select("patient_id")
     for feature in (visits, readmitted, meds, severe, labs):
         out = out.join(feature, on="patient_id", how="left")
@@ -423,10 +432,11 @@ def patient_risk_score(patients: DataFrame, fact_visit: DataFrame, fact_diagnosi
 def medication_adherence(fact_medication: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Share of each patient's medications still active (unknown patients share one row)."""
     active = F.col("status") == "ACTIVE"
+    # medication_id is unique in the fact, so distinct counts are plain counts.
     agg = (fact_medication.where(F.col("start_date").isNotNull()).groupBy("patient_id").agg(
-        F.count_distinct("medication_id").alias("total_medications"),
-        F.count_distinct(F.when(active, F.col("medication_id"))).alias("active_medications"),
-        F.count_distinct(F.when(~F.coalesce(active, F.lit(False)), F.col("medication_id")))
+        F.count("medication_id").alias("total_medications"),
+        F.count(F.when(active, F.col("medication_id"))).alias("active_medications"),
+        F.count(F.when(~F.coalesce(active, F.lit(False)), F.col("medication_id")))
         .alias("inactive_medications")))
     return agg.select(
         "patient_id", "total_medications", "active_medications", "inactive_medications",
@@ -471,7 +481,7 @@ def approx_unique_patients_monthly(fact_visit: DataFrame, relative_sd: float = 0
 
 
 def visits_by_department(fact_visit: DataFrame) -> DataFrame:
-    return (fact_visit.groupBy("department_name").agg(F.count_distinct("visit_id").alias("total_visits"))
+    return (fact_visit.groupBy("department_name").agg(F.count("visit_id").alias("total_visits"))
             .orderBy(F.col("total_visits").desc()))
 
 
