@@ -114,10 +114,11 @@ def status_frequency(wh: Warehouse) -> DataFrame:
 
 def layer_count_comparison(wh: Warehouse) -> DataFrame:
     """Row counts of raw patients, staged patients and the visit fact, side by side."""
-    bronze = wh.feed("patient_feed").agg(F.count("*").alias("bronze_patient_rows"))
-    staged = wh.stg("patient").agg(F.count("*").alias("staging_patient_rows"))
-    visits = wh.fact_visit.agg(F.count("*").alias("fact_visit_rows"))
-    return bronze.crossJoin(staged).crossJoin(visits)
+    layers = {"bronze_patient_rows": wh.feed("patient_feed"), "staging_patient_rows": wh.stg("patient"),
+              "fact_visit_rows": wh.fact_visit}
+    # One aggregate over the tagged rows of all three layers: no join needed.
+    tagged = q.union_all([df.select(F.lit(name).alias("layer")) for name, df in layers.items()])
+    return tagged.agg(*[F.count_if(F.col("layer") == name).cast("bigint").alias(name) for name in layers])
 
 
 def mart_reconciliation(department_mart: DataFrame, fact_visit: DataFrame) -> DataFrame:
