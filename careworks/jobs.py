@@ -44,13 +44,39 @@ def _wh(spark: SparkSession, root: str, store: str | None = None) -> Warehouse:
 
 # ---------------------------------------------------------------- staging
 
-def stg_patient(spark, root, store=None): return _wh(spark, root, store).stg("patient")
-def stg_visit(spark, root, store=None): return _wh(spark, root, store).stg("visit")
-def stg_diagnosis(spark, root, store=None): return _wh(spark, root, store).stg("diagnosis")
-def stg_medication(spark, root, store=None): return _wh(spark, root, store).stg("medication")
-def stg_lab_result(spark, root, store=None): return _wh(spark, root, store).stg("lab_result")
-def stg_billing(spark, root, store=None): return _wh(spark, root, store).stg("billing")
-def stg_insurance(spark, root, store=None): return _wh(spark, root, store).stg("insurance")
+def stg_patient(spark, root, store=None):
+    """Cleaned patients, newest row per patient_id (full refresh)."""
+    return _wh(spark, root, store).stg("patient")
+
+
+def stg_visit(spark, root, store=None):
+    """Cleaned visits, newest row per visit_id (full refresh)."""
+    return _wh(spark, root, store).stg("visit")
+
+
+def stg_diagnosis(spark, root, store=None):
+    """Cleaned diagnoses, newest row per diagnosis_id (full refresh)."""
+    return _wh(spark, root, store).stg("diagnosis")
+
+
+def stg_medication(spark, root, store=None):
+    """Cleaned medications, newest row per medication_id; the prescriber ID is kept as is."""
+    return _wh(spark, root, store).stg("medication")
+
+
+def stg_lab_result(spark, root, store=None):
+    """Cleaned lab results, newest row per lab_id; unit is published as result_unit."""
+    return _wh(spark, root, store).stg("lab_result")
+
+
+def stg_billing(spark, root, store=None):
+    """Cleaned bills, newest row per billing_id; blank policy and claim numbers become NULL."""
+    return _wh(spark, root, store).stg("billing")
+
+
+def stg_insurance(spark, root, store=None):
+    """Cleaned policies, newest row per insurance_id; coverage rounded to whole units."""
+    return _wh(spark, root, store).stg("insurance")
 
 
 def stg_billing_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -66,15 +92,34 @@ def stg_billing_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
-def patient_snapshot(spark, root, store=None): return _wh(spark, root, store).history("patient")
-def insurance_snapshot(spark, root, store=None): return _wh(spark, root, store).history("insurance")
-def billing_snapshot(spark, root, store=None): return _wh(spark, root, store).history("billing")
-def visit_snapshot(spark, root, store=None): return _wh(spark, root, store).history("visit")
-def medication_snapshot(spark, root, store=None): return _wh(spark, root, store).history("medication")
+def patient_snapshot(spark, root, store=None):
+    """Type-2 history of patients: one version per key and load date with its validity."""
+    return _wh(spark, root, store).history("patient")
+
+
+def insurance_snapshot(spark, root, store=None):
+    """Type-2 history of policies."""
+    return _wh(spark, root, store).history("insurance")
+
+
+def billing_snapshot(spark, root, store=None):
+    """Type-2 history of bills (status changes over time)."""
+    return _wh(spark, root, store).history("billing")
+
+
+def visit_snapshot(spark, root, store=None):
+    """Type-2 history of visits."""
+    return _wh(spark, root, store).history("visit")
+
+
+def medication_snapshot(spark, root, store=None):
+    """Type-2 history of medications."""
+    return _wh(spark, root, store).history("medication")
 
 
 def patient_state_as_of(spark: SparkSession, root: str, store: str | None = None,
                         t: str = STATE_TIME) -> DataFrame:
+    """Each patient's record as it stood at time ``t``, from patient history."""
     history = _wh(spark, root, store).history("patient")
     columns = ["patient_id", "first_name", "last_name", "date_of_birth", "gender", "ssn", "email", "phone",
                "address", "insurance_number", "insurance_company", "medical_history", "valid_from", "valid_to"]
@@ -95,6 +140,7 @@ def audited_policy(spark: SparkSession, root: str) -> str | None:
 
 def insurance_version_timeline(spark: SparkSession, root: str, store: str | None = None,
                                insurance_id: str | None = None) -> DataFrame:
+    """One policy's versions in time order, to audit how it changed."""
     insurance_id = insurance_id if insurance_id is not None else audited_policy(spark, root)
     history = _wh(spark, root, store).history("insurance")
     return version_timeline(history, "insurance_id", insurance_id,
@@ -103,45 +149,116 @@ def insurance_version_timeline(spark: SparkSession, root: str, store: str | None
 
 # ---------------------------------------------------------------- dimensions
 
-def dim_patient(spark, root, store=None): return _wh(spark, root, store).dim_patient
-def dim_patient_current(spark, root, store=None): return _wh(spark, root, store).dim_patient_current
-def dim_patient_history(spark, root, store=None): return _wh(spark, root, store).dim_patient_history
-def dim_insurance(spark, root, store=None): return _wh(spark, root, store).dim_insurance
-def dim_insurance_current(spark, root, store=None): return _wh(spark, root, store).dim_insurance_current
-def dim_insurance_history(spark, root, store=None): return _wh(spark, root, store).dim_insurance_history
-def dim_doctor(spark, root, store=None): return _wh(spark, root, store).dim_doctor
-def dim_department(spark, root, store=None): return _wh(spark, root, store).dim_department
+def dim_patient(spark, root, store=None):
+    """Patient dimension: every version with a surrogate key and validity columns."""
+    return _wh(spark, root, store).dim_patient
+
+
+def dim_patient_current(spark, root, store=None):
+    """Open patient versions, one per patient, without the SSN."""
+    return _wh(spark, root, store).dim_patient_current
+
+
+def dim_patient_history(spark, root, store=None):
+    """Expired patient versions only, without the SSN."""
+    return _wh(spark, root, store).dim_patient_history
+
+
+def dim_insurance(spark, root, store=None):
+    """Insurance dimension: every policy version with a surrogate key and validity columns."""
+    return _wh(spark, root, store).dim_insurance
+
+
+def dim_insurance_current(spark, root, store=None):
+    """Open policy versions, whatever the policy's own status or dates."""
+    return _wh(spark, root, store).dim_insurance_current
+
+
+def dim_insurance_history(spark, root, store=None):
+    """Expired policy versions only."""
+    return _wh(spark, root, store).dim_insurance_history
+
+
+def dim_doctor(spark, root, store=None):
+    """Doctors seen in visits, diagnoses or lab orders (IDs as stored), with surrogate keys."""
+    return _wh(spark, root, store).dim_doctor
+
+
+def dim_department(spark, root, store=None):
+    """Distinct cleaned department names, with surrogate keys."""
+    return _wh(spark, root, store).dim_department
 
 
 # ---------------------------------------------------------------- facts
 
-def fact_visit(spark, root, store=None): return _wh(spark, root, store).fact_visit
-def fact_diagnosis(spark, root, store=None): return _wh(spark, root, store).fact_diagnosis
-def fact_medication(spark, root, store=None): return _wh(spark, root, store).fact_medication
-def fact_lab_result(spark, root, store=None): return _wh(spark, root, store).fact_lab_result
-def fact_billing(spark, root, store=None): return _wh(spark, root, store).fact_billing
-def fact_billing_history(spark, root, store=None): return _wh(spark, root, store).fact_billing_history
-def fact_billing_current(spark, root, store=None): return _wh(spark, root, store).fact_billing_current
-def fact_medication_history(spark, root, store=None): return _wh(spark, root, store).fact_medication_history
-def fact_medication_versions(spark, root, store=None): return _wh(spark, root, store).fact_medication_versions
-def fact_billing_one_policy(spark, root, store=None): return _wh(spark, root, store).fact_billing_one_policy
+def fact_visit(spark, root, store=None):
+    """One row per staged visit with patient, doctor, department and date keys."""
+    return _wh(spark, root, store).fact_visit
+
+
+def fact_diagnosis(spark, root, store=None):
+    """One row per staged diagnosis with patient, doctor and date keys."""
+    return _wh(spark, root, store).fact_diagnosis
+
+
+def fact_medication(spark, root, store=None):
+    """One row per staged medication; prescribers outside the doctor dimension get NULL keys."""
+    return _wh(spark, root, store).fact_medication
+
+
+def fact_lab_result(spark, root, store=None):
+    """One row per staged lab result with patient, ordering doctor and date keys."""
+    return _wh(spark, root, store).fact_lab_result
+
+
+def fact_billing(spark, root, store=None):
+    """One row per staged bill and current policy of its patient (policies multiply rows)."""
+    return _wh(spark, root, store).fact_billing
+
+
+def fact_billing_history(spark, root, store=None):
+    """Every bill version paired with each current policy of its patient."""
+    return _wh(spark, root, store).fact_billing_history
+
+
+def fact_billing_current(spark, root, store=None):
+    """Open bill versions paired with current policies a second time (n policies give n*n rows)."""
+    return _wh(spark, root, store).fact_billing_current
+
+
+def fact_medication_history(spark, root, store=None):
+    """Bill versions under the medication-history name, kept for compatibility."""
+    return _wh(spark, root, store).fact_medication_history
+
+
+def fact_medication_versions(spark, root, store=None):
+    """Every medication version with keys and validity columns."""
+    return _wh(spark, root, store).fact_medication_versions
+
+
+def fact_billing_one_policy(spark, root, store=None):
+    """One row per staged bill with at most one current policy, so revenue is not multiplied."""
+    return _wh(spark, root, store).fact_billing_one_policy
 
 
 # ---------------------------------------------------------------- marts
 
 def patient_360(spark, root, store=None):
+    """Each current patient with each current policy and lifetime activity totals."""
     wh = _wh(spark, root, store)
     return marts.patient_360(wh.dim_patient_current, wh.dim_insurance_current, wh.fact_visit, wh.fact_diagnosis,
                              wh.fact_medication, wh.fact_lab_result, wh.fact_billing, AS_OF)
 
 
 def patient_health_summary(spark, root, store=None):
+    """Clinical totals per current patient."""
     wh = _wh(spark, root, store)
     return marts.patient_health_summary(wh.dim_patient_current, wh.fact_visit, wh.fact_diagnosis,
                                         wh.fact_medication, wh.fact_lab_result, AS_OF)
 
 
 def revenue_analytics(spark, root, store=None):
+    """Billing revenue by calendar month, split by exact status."""
     wh = _wh(spark, root, store)
     return marts.revenue_analytics(wh.fact_billing, wh.dim_date, AS_OF)
 
@@ -153,106 +270,174 @@ def revenue_analytics_one_policy(spark, root, store=None):
 
 
 def claims_analytics(spark, root, store=None):
+    """Every bill version enriched with patient, policy and calendar, amount split by outcome."""
     wh = _wh(spark, root, store)
     return marts.claims_analytics(wh.fact_billing_history, wh.dim_patient_current, wh.dim_insurance_current,
                                   wh.dim_date, AS_OF)
 
 
 def doctors_performance(spark, root, store=None):
+    """Daily workload, diagnoses and billed amounts per doctor."""
     wh = _wh(spark, root, store)
     return marts.doctors_performance(wh.fact_visit, wh.fact_diagnosis, wh.fact_billing_history, wh.dim_doctor,
                                      wh.dim_date, AS_OF)
 
 
 def department_performance(spark, root, store=None):
+    """Daily visits, diagnoses and billing per department."""
     wh = _wh(spark, root, store)
     return marts.department_performance(wh.fact_visit, wh.fact_diagnosis, wh.fact_billing_history, wh.dim_date,
                                         AS_OF)
 
 
 def executive_dashboard(spark, root, store=None):
+    """Visits and revenue per visit month, in month order."""
     wh = _wh(spark, root, store)
     return marts.executive_dashboard(wh.fact_visit, wh.fact_billing_current)
 
 
 def readmission_analytics(spark, root, store=None):
+    """Visits within 30 days of the same patient's previous visit (unknown patients share one sequence)."""
     return marts.readmission_analytics(_wh(spark, root, store).fact_visit)
 
 
 def readmission_known_patients(spark, root, store=None):
+    """Readmission flags over known patients only."""
     return marts.readmission_analytics(_wh(spark, root, store).fact_visit, known_patients_only=True)
 
 
 def patient_risk_score(spark, root, store=None):
+    """Rule-based risk score and band, one row per patient version."""
     wh = _wh(spark, root, store)
     return marts.patient_risk_score(wh.dim_patient, wh.fact_visit, wh.fact_diagnosis, wh.fact_medication,
                                     wh.fact_lab_result, AS_OF)
 
 
 def patient_risk_score_current(spark, root, store=None):
+    """Rule-based risk score and band, one row per current patient."""
     wh = _wh(spark, root, store)
     return marts.patient_risk_score(wh.dim_patient_current, wh.fact_visit, wh.fact_diagnosis, wh.fact_medication,
                                     wh.fact_lab_result, AS_OF)
 
 
 def medication_adherence(spark, root, store=None):
+    """Share of each patient's medications still active."""
     return marts.medication_adherence(_wh(spark, root, store).fact_medication, AS_OF)
 
 
 def lab_trend_analytics(spark, root, store=None):
+    """Each lab result against the patient's previous result of the same test."""
     return marts.lab_trend_analytics(_wh(spark, root, store).fact_lab_result, AS_OF)
 
 
 def doctors_performance_deduped(spark, root, store=None):
+    """Doctor daily billing with each current bill counted once per doctor and day."""
     wh = _wh(spark, root, store)
     return marts.doctors_performance_deduped(wh.fact_visit, wh.fact_billing_one_policy, wh.dim_doctor, wh.dim_date)
 
 
 def claims_current_only(spark, root, store=None):
+    """Claim outcome per current bill, once each, with insured or self-pay."""
     wh = _wh(spark, root, store)
     return marts.claims_current_only(wh.stg("billing"), wh.dim_patient_current, wh.dim_insurance_current)
 
 
 def approx_unique_patients_monthly(spark, root, store=None):
+    """Estimated distinct patients per visit month (HyperLogLog++, about 1% error)."""
     return marts.approx_unique_patients_monthly(_wh(spark, root, store).fact_visit)
 
 
 def visits_by_department(spark, root, store=None):
+    """Distinct visits per department, largest first."""
     return marts.visits_by_department(_wh(spark, root, store).fact_visit)
 
 
 def bills_with_status(spark, root, store=None):
+    """Staged bills whose status is PAID, DENIED or PENDING."""
     return marts.bills_with_status(_wh(spark, root, store).stg("billing"))
 
 
 def billing_status_standardized(spark, root, store=None):
+    """Staged bill statuses mapped onto PAID, PENDING, DENIED, CANCELLED or UNKNOWN."""
     return _wh(spark, root, store).stg("billing").select(
         "billing_id", "billing_status", standardize_billing_status("billing_status").alias("standardized_status"))
 
 
 def diagnosis_severity_standardized(spark, root, store=None):
+    """Staged severities with missing values as UNKNOWN."""
     return _wh(spark, root, store).stg("diagnosis").select(
         "diagnosis_id", "severity", clean_severity("severity").alias("standardized_severity"))
 
 
 # ---------------------------------------------------------------- quality
 
-def quality_test_report(spark, root, store=None): return checks.quality_test_report(_wh(spark, root, store), AS_OF)
-def not_null_violations(spark, root, store=None): return checks.not_null_violations(_wh(spark, root, store))
-def unique_violations(spark, root, store=None): return checks.unique_violations(_wh(spark, root, store))
-def accepted_values_violations(spark, root, store=None): return checks.accepted_values_violations(_wh(spark, root, store))
-def freshness_report(spark, root, store=None): return checks.freshness_report(_wh(spark, root, store), AS_OF)
-def row_count_report(spark, root, store=None): return checks.row_count_report(_wh(spark, root, store))
-def null_profile(spark, root, store=None): return checks.null_profile(_wh(spark, root, store))
-def duplicate_key_report(spark, root, store=None): return checks.duplicate_key_report(_wh(spark, root, store))
-def orphan_report(spark, root, store=None): return checks.orphan_report(_wh(spark, root, store))
-def future_dated_rows(spark, root, store=None): return checks.future_dated_rows(_wh(spark, root, store), AS_OF)
-def inverted_policy_ranges(spark, root, store=None): return checks.inverted_policy_ranges(_wh(spark, root, store))
-def status_frequency(spark, root, store=None): return checks.status_frequency(_wh(spark, root, store))
-def layer_count_comparison(spark, root, store=None): return checks.layer_count_comparison(_wh(spark, root, store))
+def quality_test_report(spark, root, store=None):
+    """The 48 declared data tests, freshness and manual checks as PASS/FAIL lines."""
+    return checks.quality_test_report(_wh(spark, root, store), AS_OF)
+
+
+def not_null_violations(spark, root, store=None):
+    """The nine declared not-null tests on staged tables."""
+    return checks.not_null_violations(_wh(spark, root, store))
+
+
+def unique_violations(spark, root, store=None):
+    """The three declared uniqueness tests on staged keys, listing repeated values."""
+    return checks.unique_violations(_wh(spark, root, store))
+
+
+def accepted_values_violations(spark, root, store=None):
+    """Staged diagnosis severities outside the accepted values."""
+    return checks.accepted_values_violations(_wh(spark, root, store))
+
+
+def freshness_report(spark, root, store=None):
+    """Each feed's newest load time graded against 24- and 48-hour limits."""
+    return checks.freshness_report(_wh(spark, root, store), AS_OF)
+
+
+def row_count_report(spark, root, store=None):
+    """Row counts of the seven raw feeds."""
+    return checks.row_count_report(_wh(spark, root, store))
+
+
+def null_profile(spark, root, store=None):
+    """NULL counts of key patient feed columns, in one pass."""
+    return checks.null_profile(_wh(spark, root, store))
+
+
+def duplicate_key_report(spark, root, store=None):
+    """Patient and visit IDs seen more than once in the raw feeds."""
+    return checks.duplicate_key_report(_wh(spark, root, store))
+
+
+def orphan_report(spark, root, store=None):
+    """Raw visits whose patient is missing from the raw patient feed."""
+    return checks.orphan_report(_wh(spark, root, store))
+
+
+def future_dated_rows(spark, root, store=None):
+    """Raw births, bills and lab tests dated after the check time."""
+    return checks.future_dated_rows(_wh(spark, root, store), AS_OF)
+
+
+def inverted_policy_ranges(spark, root, store=None):
+    """Raw policies that expire before they take effect."""
+    return checks.inverted_policy_ranges(_wh(spark, root, store))
+
+
+def status_frequency(spark, root, store=None):
+    """Raw status values and their counts per feed, most frequent first."""
+    return checks.status_frequency(_wh(spark, root, store))
+
+
+def layer_count_comparison(spark, root, store=None):
+    """Row counts of raw patients, staged patients and the visit fact."""
+    return checks.layer_count_comparison(_wh(spark, root, store))
 
 
 def mart_reconciliation(spark, root, store=None):
+    """Department visit totals in the department mart against visit rows in the fact."""
     return checks.mart_reconciliation(department_performance(spark, root, store), _wh(spark, root, store).fact_visit)
 
 
@@ -267,16 +452,19 @@ def sample_doctor_login(spark: SparkSession, root: str) -> str | None:
 
 
 def masked_patient_extract(spark, root, store=None, roles=(ANALYST,)):
+    """The patient dimension de-identified for a principal's roles (an analyst by default)."""
     return security.masked_patient_extract(_wh(spark, root, store).dim_patient, Principal.of(None, *roles))
 
 
 def doctor_entitled_patients(spark, root, store=None, user: str | None = None):
+    """Doctor-patient pairs a login may see through its active doctor mapping and visits."""
     wh = _wh(spark, root, store)
     user = user if user is not None else sample_doctor_login(spark, root)
     return security.doctor_entitled_patients(wh.feed("doctor_access"), wh.fact_visit, user)
 
 
 def row_filtered_patients(spark, root, store=None, user: str | None = None, roles=(DOCTOR,)):
+    """The patient dimension restricted to the rows a principal may see."""
     wh = _wh(spark, root, store)
     user = user if user is not None else sample_doctor_login(spark, root)
     return security.row_filtered_patients(wh.dim_patient, Principal.of(user, *roles), wh.feed("doctor_access"),
@@ -284,6 +472,7 @@ def row_filtered_patients(spark, root, store=None, user: str | None = None, role
 
 
 def protected_patient_read(spark, root, store=None, user: str | None = None, roles=(DOCTOR,)):
+    """A principal's read of patient data: rows filtered first, then columns masked."""
     wh = _wh(spark, root, store)
     user = user if user is not None else sample_doctor_login(spark, root)
     return security.protected_patient_read(wh.dim_patient, Principal.of(user, *roles), wh.feed("doctor_access"),
@@ -291,12 +480,14 @@ def protected_patient_read(spark, root, store=None, user: str | None = None, rol
 
 
 def doctor_patient_pairs_top100(spark, root, store=None):
+    """The first 100 doctor-patient pairs in ID order, to verify access mappings."""
     return security.doctor_patient_pairs(_wh(spark, root, store).fact_visit, 100)
 
 
 # ---------------------------------------------------------------- landing and streams
 
 def landing_file_listing(spark, root, store=None):
+    """Landing files routed to the feed whose name pattern they match."""
     return route_landing_files(read_table(spark, root, "landing_files"))
 
 
