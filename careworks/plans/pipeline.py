@@ -30,6 +30,29 @@ FACTS = ("fact_visit", "fact_diagnosis", "fact_medication", "fact_lab_result", "
          "fact_medication_versions")
 
 
+# Bronze tables that landing loads append to, by staged entity.
+LANDING_BRONZE = {"lab_result": "bronze_lab_result", "diagnosis": "bronze_diagnosis"}
+LANDING_SOURCE = "LANDING_FILE"
+
+
+def with_landing_rows(feed: DataFrame, store: TableStore, entity: str) -> DataFrame:
+    """The feed plus rows loaded from landing extracts for the same entity.
+
+    Loaded rows carry the load's time and sequence; they have no creation
+    time and come from the landing area as their source system.
+    """
+    table = LANDING_BRONZE.get(entity)
+    loaded = store.read_all(table) if table else None
+    if loaded is None:
+        return feed
+    rows = loaded.select(*[
+        F.lit(LANDING_SOURCE).alias(c) if c == "source_system"
+        else F.lit(None).cast(t.dataType).alias(c) if c not in loaded.columns
+        else F.col(c).cast(t.dataType).alias(c)
+        for c, t in ((f.name, f) for f in feed.schema.fields)])
+    return feed.unionByName(rows)
+
+
 def _marts(wh: Warehouse, as_of) -> dict:
     return {
         "patient_360": lambda: marts.patient_360(
@@ -85,7 +108,7 @@ def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime
     loader.load_diagnosis_files(landing)
 
     for name, entity in ENTITIES.items():
-        bronze = read_table(spark, root, entity.feed)
+        bronze = with_landing_rows(read_table(spark, root, entity.feed), store, name)
         target = store.read(f"stg_{name}") if store.exists(f"stg_{name}") else None
         save("staging", f"stg_{name}", stage(entity, bronze, as_of, target))
     flush()
@@ -96,7 +119,8 @@ def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime
         if store.exists(history_name):
             history = advance_history(entity, store.read(history_name), store.read(f"stg_{name}"))
         else:
-            history = build_history(entity, read_table(spark, root, entity.feed), as_of)
+            history = build_history(entity, with_landing_rows(read_table(spark, root, entity.feed), store, name),
+                                    as_of)
         save("history", history_name, history)
     flush()
 

@@ -21,6 +21,9 @@ def test_refresh_then_rerun_changes_nothing(spark, data_dir):
     written = {r.table_name: r.row_count for r in manifest}
     assert {"stg_visit", "visit_snapshot", "fact_visit", "patient_risk_score", "quality_test_report"} <= set(written)
     store = TableStore(spark, store_root)
+    # Landing extracts reach the facts: their lab rows are staged with the feed's.
+    landed = store.read("fact_lab_result").where("source_system = 'LANDING_FILE'").count()
+    assert landed == store.read_all("bronze_lab_result").select("lab_id").distinct().count() > 0
     first = {name: _rows(store.read(name)) for name in COMPARED}
     refresh(spark, root, store_root)
     for name in COMPARED:
