@@ -87,3 +87,31 @@ def test_diagnosis_extracts_match_a_plain_json_reader(spark, folder):
             expected.append(tuple(values) + (f.file_path, index))
     got = [tuple(r) for r in jobs.ingest_diagnosis_json_files(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_quality_report_counts_match_direct_counts(spark, folder):
+    report = {r.test_name: r for r in jobs.quality_test_report(spark, folder).collect()}
+    declared = [n for n in report if n.endswith((".not_null", ".unique", ".accepted_values"))]
+    assert len(declared) == 48
+    staged = jobs.stg_patient(spark, folder)
+    assert int(report["stg_patient.email.not_null"].actual) == staged.where("email IS NULL").count()
+    keys = staged.where("patient_id IS NOT NULL")
+    assert int(report["stg_patient.patient_id.unique"].actual) == keys.count() - keys.distinct().count() == 0
+    feed = read_table(spark, folder, "medication_feed")
+    ids = feed.where("medication_id IS NOT NULL").select("medication_id")
+    assert int(report["bronze_medication.medication_id.unique"].actual) == ids.count() - ids.distinct().count()
+    assert report["dim_date.date_sk.unique"].status == "PASS"
+    for line in report.values():
+        assert line.status in ("PASS", "FAIL")
+
+
+def test_load_report_matches_ingestion(spark, folder):
+    report = {r.file_path: r for r in jobs.landing_load_report(spark, folder).collect()}
+    labs = jobs.ingest_lab_csv_files(spark, folder).groupBy("file_path").count().collect()
+    diagnoses = jobs.ingest_diagnosis_json_files(spark, folder).groupBy("file_path").count().collect()
+    loaded = {r.file_path: r["count"] for r in labs + diagnoses}
+    for path, line in report.items():
+        assert line.records_loaded == loaded.get(path, 0), path
+        if line.feed is None:
+            assert (line.records_loaded, line.records_quarantined, line.rejected) == (0, 0, False)
+    assert set(loaded) <= set(report)
