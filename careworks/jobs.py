@@ -342,6 +342,12 @@ def claims_current_only(spark, root, store=None):
     return marts.claims_current_only(wh.stg("billing"), wh.dim_patient_current, wh.dim_insurance_current)
 
 
+def policy_coverage_gaps(spark, root, store=None):
+    """Current bills that no current policy of the patient covers on the billing date."""
+    wh = _wh(spark, root, store)
+    return marts.policy_coverage_gaps(wh.stg("billing"), wh.dim_insurance_current)
+
+
 def approx_unique_patients_monthly(spark, root, store=None):
     """Estimated distinct patients per visit month (HyperLogLog++, about 1% error)."""
     return marts.approx_unique_patients_monthly(_wh(spark, root, store).fact_visit)

@@ -671,6 +671,18 @@ REVENUE_ANALYTICS_ONE_POLICY_SQL = (_with(*_BILLING_BASE, FACT_BILLING_ONE_POLIC
                                     + REVENUE_ANALYTICS_SQL[len(_with(*_BILLING_BASE, FACT_BILLING_CTE)):]
                                     .replace("FROM fact_billing f", "FROM fact_billing_one_policy f"))
 
+POLICY_COVERAGE_GAPS_SQL = _with(*_BILLING_BASE,
+    "judged AS (SELECT b.billing_id, b.patient_id, b.billing_date, b.amount, b.billing_status, "
+    "count(i.patient_id) AS current_policies, max(CASE WHEN i.patient_id IS NOT NULL THEN CAST("
+    "(i.effective_date IS NULL OR i.effective_date <= b.billing_date) AND "
+    "(i.expiration_date IS NULL OR b.billing_date <= i.expiration_date) AS INTEGER) END) AS covered "
+    "FROM stg_billing b LEFT JOIN dim_insurance_current i ON b.patient_id = i.patient_id "
+    "WHERE b.billing_id IS NOT NULL AND b.billing_date IS NOT NULL "
+    "GROUP BY b.billing_id, b.patient_id, b.billing_date, b.amount, b.billing_status)") + (
+    "SELECT billing_id, patient_id, billing_date, amount, billing_status, current_policies, "
+    "CASE WHEN current_policies = 0 THEN 'NO_POLICY' ELSE 'OUTSIDE_COVERAGE' END AS reason "
+    "FROM judged WHERE coalesce(covered, 0) = 0")
+
 # Jobs whose result these statements state, by job name.
 QUERY_SQL = {
     **STG_SQL, **SNAPSHOT_SQL,
@@ -711,4 +723,5 @@ QUERY_SQL = {
     "masked_patient_extract": MASKED_PATIENT_EXTRACT_SQL,
     "protected_patient_read": PROTECTED_PATIENT_READ_SQL,
     "stream_ingest_bronze": STREAM_INGEST_BRONZE_SQL,
+    "policy_coverage_gaps": POLICY_COVERAGE_GAPS_SQL,
 }

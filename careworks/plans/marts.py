@@ -472,6 +472,31 @@ def lab_trend_analytics(fact_lab_result: DataFrame, as_of: dt.datetime | str) ->
         trend.alias("trend"), run_time(as_of).alias("calculated_at"))
 
 
+def policy_coverage_gaps(stg_billing: DataFrame, dim_insurance_current: DataFrame) -> DataFrame:
+    """Staged bills that no current policy of their patient covers on the billing date.
+
+    A bill is covered when one of its patient's current policies has
+    effective_date <= billing_date <= expiration_date (a missing bound
+    leaves that side open). Bills without a date are not judged. reason is
+    NO_POLICY when the patient has no current policy, else OUTSIDE_COVERAGE.
+    The pairing is an equi-join on patient_id, so it fans out only by each
+    patient's own policies.
+    """
+    bills = stg_billing.where(F.col("billing_id").isNotNull() & F.col("billing_date").isNotNull())
+    pol = dim_insurance_current.where(F.col("patient_id").isNotNull()).select(
+        F.col("patient_id").alias("_p_id"), F.col("effective_date").alias("_from"),
+        F.col("expiration_date").alias("_to"))
+    covered = ((F.col("_from").isNull() | (F.col("_from") <= F.col("billing_date")))
+               & (F.col("_to").isNull() | (F.col("billing_date") <= F.col("_to"))))
+    paired = bills.join(pol, bills["patient_id"] == pol["_p_id"], "left")
+    judged = paired.groupBy("billing_id", "patient_id", "billing_date", "amount", "billing_status").agg(
+        F.count("_p_id").alias("current_policies"),
+        F.max(F.when(F.col("_p_id").isNotNull(), covered.cast("int"))).alias("_covered"))
+    return judged.where(F.coalesce(F.col("_covered"), F.lit(0)) == 0).select(
+        "billing_id", "patient_id", "billing_date", "amount", "billing_status", "current_policies",
+        F.when(F.col("current_policies") == 0, "NO_POLICY").otherwise("OUTSIDE_COVERAGE").alias("reason"))
+
+
 # ---------------------------------------------------------------- small reports
 
 def approx_unique_patients_monthly(fact_visit: DataFrame, relative_sd: float = 0.01) -> DataFrame:

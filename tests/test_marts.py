@@ -152,3 +152,18 @@ def test_calendar(spark):
     assert last.full_date == d("2029-12-28")
     sunday = cal.filter(F.col("full_date") == d("2025-01-05")).first()
     assert (sunday.day_name, sunday.month_name, sunday.is_weekend, sunday.week_of_year) == ("Sun", "Jan", True, 1)
+
+
+def test_policy_coverage_gaps(spark):
+    bills = spark.createDataFrame(
+        [("B1", "P1", d("2025-03-01"), Decimal("10.00"), "PAID"), ("B2", "P1", d("2026-03-01"), Decimal("5.00"), "PAID"),
+         ("B3", "P2", d("2025-03-01"), Decimal("7.00"), "PENDING"), ("B4", "P3", d("2025-03-01"), Decimal("1.00"), None),
+         ("B5", "P4", None, Decimal("2.00"), "PAID"), ("B6", "P5", d("2025-03-01"), Decimal("3.00"), "PAID")],
+        "billing_id string, patient_id string, billing_date date, amount decimal(18,2), billing_status string")
+    # P1 is covered in 2025 only; P3's policy expires before it starts; P5's policy has no end.
+    policies = spark.createDataFrame(
+        [("P1", d("2025-01-01"), d("2025-12-31")), ("P3", d("2025-06-01"), d("2025-01-01")), ("P5", d("2024-01-01"), None)],
+        "patient_id string, effective_date date, expiration_date date")
+    got = sorted((r.billing_id, r.current_policies, r.reason)
+                 for r in marts.policy_coverage_gaps(bills, policies).collect())
+    assert got == [("B2", 1, "OUTSIDE_COVERAGE"), ("B3", 0, "NO_POLICY"), ("B4", 1, "OUTSIDE_COVERAGE")]
