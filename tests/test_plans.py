@@ -46,3 +46,8 @@ def test_listing_does_not_read_contents(spark, folder):
 def test_calendar_is_broadcast(spark, folder):
     plan = _plan(jobs.fact_visit(spark, folder))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_newest_row_is_limited_before_the_shuffle(spark, folder):
+    plan = _plan(jobs.stg_visit(spark, folder))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
