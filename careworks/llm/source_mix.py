@@ -83,10 +83,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, key: str =
     finish = F.col("finish")
     ordered = running_total(copies.drop("running").withColumn("all", F.lit(0)), ["all"],
                             F.floor(finish / (finish + 1) * RANGES), ["finish", "place", "queue", "copy"])
-    budget = targets.agg(F.sum("target").alias("budget"))
-    within = F.col("running") <= F.col("budget")
-    return (ordered.join(F.broadcast(budget)).groupBy("key", "source", "size", "source_size", "target")
-            .agg(F.count_if(within).alias("copies")).withColumnRenamed("key", key))
+    budget = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
+    return (ordered.groupBy("key", "source", "size", "source_size", "target")
+            .agg(F.count_if(F.col("running") <= F.lit(budget)).alias("copies")).withColumnRenamed("key", key))
 
 
 def even_weights(docs: DataFrame, source: str = "source") -> DataFrame:
