@@ -49,17 +49,19 @@ def rounded_ratio(numerator: str | Column, denominator: str | Column, factor: in
     The numerator may be an integer or a decimal with at most two places
     (money); the denominator is a count. The rounding is done in exact
     integer arithmetic on hundredths, so no intermediate decimal scale can
-    round twice. A zero or NULL denominator gives NULL. Returned as DOUBLE.
+    round twice. A zero or NULL denominator gives NULL, and so do numbers too
+    long for that arithmetic. Returned as DOUBLE.
     """
-    num = col(numerator).cast("decimal(38,2)")
-    den = col(denominator).cast("decimal(38,0)")
-    hundredths = (num * F.lit(100 * factor)).cast("decimal(38,0)")
-    doubled = F.abs(hundredths) * F.lit(2)
-    dividend = (doubled + den).cast("decimal(38,0)")
-    divisor = (den * F.lit(2)).cast("decimal(38,0)")
+    whole = "decimal(38,0)"
+    num = col(numerator).try_cast("decimal(38,2)")
+    den = col(denominator).try_cast(whole)
+    hundredths = F.try_multiply(num, F.lit(100 * factor)).try_cast(whole)
+    dividend = F.try_add(F.try_multiply(F.abs(hundredths), F.lit(2)), den).try_cast(whole)
+    divisor = F.try_multiply(den, F.lit(2)).try_cast(whole)
     # Integral division without a rounded decimal quotient: the difference
     # below is an exact multiple of the divisor.
-    quotient = ((dividend - dividend % divisor) / divisor).cast("decimal(38,0)")
+    remainder = F.try_mod(dividend, divisor)
+    quotient = F.try_divide(dividend - remainder, divisor).try_cast(whole)
     result = F.signum(hundredths) * quotient.cast("double") / F.lit(100.0)
     return F.when(den.isNull() | (den == 0), F.lit(None).cast("double")).otherwise(result)
 
@@ -69,15 +71,16 @@ def whole_number_text(c: str | Column) -> Column:
 
     Returns the value rounded to a whole number, halves away from zero, as
     DECIMAL(38,0); anything else (``POSITIVE``, ``<0.5``, ``1,250``, ``''``)
-    gives NULL. Rounding to a whole number only depends on the first
+    gives NULL, also a number of more than 38 digits. Rounding to a whole number only depends on the first
     fraction digit, so it is read directly from the text.
     """
     text = col(c)
-    pattern = r"^([+-]?)([0-9]+)(\.([0-9]+))?$"
+    pattern = r"^([+-]?)([0-9]+)(\.([0-9]+))?\z"
     ok = text.rlike(pattern)
     sign = F.regexp_extract(text, pattern, 1)
     digits = F.regexp_extract(text, pattern, 2)
     first_fraction = F.substring(F.regexp_extract(text, pattern, 4), 1, 1)
-    magnitude = digits.try_cast("decimal(38,0)") + F.when(first_fraction >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
+    up = F.when(first_fraction >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
+    magnitude = F.try_add(digits.try_cast("decimal(38,0)"), up).try_cast("decimal(38,0)")
     signed = F.when(sign == "-", -magnitude).otherwise(magnitude)
-    return F.when(ok, signed.cast("decimal(38,0)"))
+    return F.when(ok, signed)

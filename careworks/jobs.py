@@ -10,6 +10,8 @@ full refresh) write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from careworks.plans.pipeline import refresh
 from careworks.plans.staging import BILLING, VISIT, stage
 from careworks.plans.warehouse import Warehouse
 from careworks.session import work_dir
-from careworks.sources.feeds import read_table
+from careworks.sources.feeds import read_table, table_path
 from careworks.sources.landing import LandingLoader, landing_file_listing as route_landing_files
 from careworks.sources.schemas import VISIT as VISIT_SCHEMA
 from careworks.sources.store import TableStore
@@ -42,38 +44,62 @@ def _wh(spark: SparkSession, root: str, store: str | None = None) -> Warehouse:
     return Warehouse(spark, root, AS_OF)
 
 
+def published(job):
+    """Write the job's table under its name and return the written table.
+
+    With ``store`` the job serves what a refresh has stored there, and
+    nothing is written.
+    """
+    @wraps(job)
+    def run(spark, root, *args, **options):
+        table = job(spark, root, *args, **options)
+        if args or options.get("store") is not None:
+            return table
+        target = TableStore(spark, work_dir(spark, "published"))
+        target.write(table, job.__name__)
+        return target.read(job.__name__)
+    return run
+
+
 # ---------------------------------------------------------------- staging
 
+@published
 def stg_patient(spark, root, store=None):
     """Cleaned patients, newest row per patient_id (full refresh)."""
     return _wh(spark, root, store).stg("patient")
 
 
+@published
 def stg_visit(spark, root, store=None):
     """Cleaned visits, newest row per visit_id (full refresh)."""
     return _wh(spark, root, store).stg("visit")
 
 
+@published
 def stg_diagnosis(spark, root, store=None):
     """Cleaned diagnoses, newest row per diagnosis_id (full refresh)."""
     return _wh(spark, root, store).stg("diagnosis")
 
 
+@published
 def stg_medication(spark, root, store=None):
     """Cleaned medications, newest row per medication_id; the prescriber ID is kept as is."""
     return _wh(spark, root, store).stg("medication")
 
 
+@published
 def stg_lab_result(spark, root, store=None):
     """Cleaned lab results, newest row per lab_id; unit is published as result_unit."""
     return _wh(spark, root, store).stg("lab_result")
 
 
+@published
 def stg_billing(spark, root, store=None):
     """Cleaned bills, newest row per billing_id; blank policy and claim numbers become NULL."""
     return _wh(spark, root, store).stg("billing")
 
 
+@published
 def stg_insurance(spark, root, store=None):
     """Cleaned policies, newest row per insurance_id; coverage rounded to whole units."""
     return _wh(spark, root, store).stg("insurance")
@@ -92,26 +118,31 @@ def stg_billing_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
+@published
 def patient_snapshot(spark, root, store=None):
     """Type-2 history of patients: one version per key and load date with its validity."""
     return _wh(spark, root, store).history("patient")
 
 
+@published
 def insurance_snapshot(spark, root, store=None):
     """Type-2 history of policies."""
     return _wh(spark, root, store).history("insurance")
 
 
+@published
 def billing_snapshot(spark, root, store=None):
     """Type-2 history of bills (status changes over time)."""
     return _wh(spark, root, store).history("billing")
 
 
+@published
 def visit_snapshot(spark, root, store=None):
     """Type-2 history of visits."""
     return _wh(spark, root, store).history("visit")
 
 
+@published
 def medication_snapshot(spark, root, store=None):
     """Type-2 history of medications."""
     return _wh(spark, root, store).history("medication")
@@ -149,6 +180,7 @@ def insurance_version_timeline(spark: SparkSession, root: str, store: str | None
 
 # ---------------------------------------------------------------- dimensions
 
+@published
 def dim_patient(spark, root, store=None):
     """Patient dimension: every version with a surrogate key and validity columns."""
     return _wh(spark, root, store).dim_patient
@@ -164,6 +196,7 @@ def dim_patient_history(spark, root, store=None):
     return _wh(spark, root, store).dim_patient_history
 
 
+@published
 def dim_insurance(spark, root, store=None):
     """Insurance dimension: every policy version with a surrogate key and validity columns."""
     return _wh(spark, root, store).dim_insurance
@@ -179,11 +212,13 @@ def dim_insurance_history(spark, root, store=None):
     return _wh(spark, root, store).dim_insurance_history
 
 
+@published
 def dim_doctor(spark, root, store=None):
     """Doctors seen in visits, diagnoses or lab orders (IDs as stored), with surrogate keys."""
     return _wh(spark, root, store).dim_doctor
 
 
+@published
 def dim_department(spark, root, store=None):
     """Distinct cleaned department names, with surrogate keys."""
     return _wh(spark, root, store).dim_department
@@ -191,51 +226,61 @@ def dim_department(spark, root, store=None):
 
 # ---------------------------------------------------------------- facts
 
+@published
 def fact_visit(spark, root, store=None):
     """One row per staged visit with patient, doctor, department and date keys."""
     return _wh(spark, root, store).fact_visit
 
 
+@published
 def fact_diagnosis(spark, root, store=None):
     """One row per staged diagnosis with patient, doctor and date keys."""
     return _wh(spark, root, store).fact_diagnosis
 
 
+@published
 def fact_medication(spark, root, store=None):
     """One row per staged medication; prescribers outside the doctor dimension get NULL keys."""
     return _wh(spark, root, store).fact_medication
 
 
+@published
 def fact_lab_result(spark, root, store=None):
     """One row per staged lab result with patient, ordering doctor and date keys."""
     return _wh(spark, root, store).fact_lab_result
 
 
+@published
 def fact_billing(spark, root, store=None):
     """One row per staged bill and current policy of its patient (policies multiply rows)."""
     return _wh(spark, root, store).fact_billing
 
 
+@published
 def fact_billing_history(spark, root, store=None):
     """Every bill version paired with each current policy of its patient."""
     return _wh(spark, root, store).fact_billing_history
 
 
+@published
 def fact_billing_current(spark, root, store=None):
     """Open bill versions paired with current policies a second time (n policies give n*n rows)."""
     return _wh(spark, root, store).fact_billing_current
 
 
+@published
 def fact_medication_history(spark, root, store=None):
     """Bill versions under the medication-history name, kept for compatibility."""
     return _wh(spark, root, store).fact_medication_history
 
 
+@published
 def fact_medication_versions(spark, root, store=None):
     """Every medication version with keys and validity columns."""
     return _wh(spark, root, store).fact_medication_versions
 
 
+@published
 def fact_billing_one_policy(spark, root, store=None):
     """One row per staged bill with at most one current policy, so revenue is not multiplied."""
     return _wh(spark, root, store).fact_billing_one_policy
@@ -243,6 +288,7 @@ def fact_billing_one_policy(spark, root, store=None):
 
 # ---------------------------------------------------------------- marts
 
+@published
 def patient_360(spark, root, store=None):
     """Each current patient with each current policy and lifetime activity totals."""
     wh = _wh(spark, root, store)
@@ -250,6 +296,7 @@ def patient_360(spark, root, store=None):
                              wh.fact_medication, wh.fact_lab_result, wh.fact_billing, AS_OF)
 
 
+@published
 def patient_health_summary(spark, root, store=None):
     """Clinical totals per current patient."""
     wh = _wh(spark, root, store)
@@ -257,6 +304,7 @@ def patient_health_summary(spark, root, store=None):
                                         wh.fact_medication, wh.fact_lab_result, AS_OF)
 
 
+@published
 def revenue_analytics(spark, root, store=None):
     """Billing revenue by calendar month, split by exact status."""
     wh = _wh(spark, root, store)
@@ -269,6 +317,7 @@ def revenue_analytics_one_policy(spark, root, store=None):
     return marts.revenue_analytics(wh.fact_billing_one_policy, wh.dim_date, AS_OF)
 
 
+@published
 def claims_analytics(spark, root, store=None):
     """Every bill version enriched with patient, policy and calendar, amount split by outcome."""
     wh = _wh(spark, root, store)
@@ -276,6 +325,7 @@ def claims_analytics(spark, root, store=None):
                                   wh.dim_date, AS_OF)
 
 
+@published
 def doctors_performance(spark, root, store=None):
     """Daily workload, diagnoses and billed amounts per doctor."""
     wh = _wh(spark, root, store)
@@ -283,6 +333,7 @@ def doctors_performance(spark, root, store=None):
                                      wh.dim_date, AS_OF)
 
 
+@published
 def department_performance(spark, root, store=None):
     """Daily visits, diagnoses and billing per department."""
     wh = _wh(spark, root, store)
@@ -290,12 +341,14 @@ def department_performance(spark, root, store=None):
                                         AS_OF)
 
 
+@published
 def executive_dashboard(spark, root, store=None):
     """Visits and revenue per visit month, in month order."""
     wh = _wh(spark, root, store)
     return marts.executive_dashboard(wh.fact_visit, wh.fact_billing_current)
 
 
+@published
 def readmission_analytics(spark, root, store=None):
     """Visits within 30 days of the same patient's previous visit (unknown patients share one sequence)."""
     return marts.readmission_analytics(_wh(spark, root, store).fact_visit)
@@ -306,6 +359,7 @@ def readmission_known_patients(spark, root, store=None):
     return marts.readmission_analytics(_wh(spark, root, store).fact_visit, known_patients_only=True)
 
 
+@published
 def patient_risk_score(spark, root, store=None):
     """Rule-based risk score and band, one row per patient version."""
     wh = _wh(spark, root, store)
@@ -320,11 +374,13 @@ def patient_risk_score_current(spark, root, store=None):
                                     wh.fact_lab_result, AS_OF)
 
 
+@published
 def medication_adherence(spark, root, store=None):
     """Share of each patient's medications still active."""
     return marts.medication_adherence(_wh(spark, root, store).fact_medication, AS_OF)
 
 
+@published
 def lab_trend_analytics(spark, root, store=None):
     """Each lab result against the patient's previous result of the same test."""
     return marts.lab_trend_analytics(_wh(spark, root, store).fact_lab_result, AS_OF)
@@ -457,6 +513,7 @@ def sample_doctor_login(spark: SparkSession, root: str) -> str | None:
     return row["u"].upper() if row and row["u"] is not None else None
 
 
+@published
 def masked_patient_extract(spark, root, store=None, roles=(ANALYST,)):
     """The patient dimension de-identified for a principal's roles (an analyst by default)."""
     return security.masked_patient_extract(_wh(spark, root, store).dim_patient, Principal.of(None, *roles))
@@ -539,8 +596,9 @@ def stream_ingest_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Stream the visit feed's files into bronze (then restart once, adding nothing)."""
     base = work_dir(spark, "stream_ingest")
     sink, checkpoint = f"{base}/bronze_visit", f"{base}/_checkpoint"
-    ingest_to_bronze(spark, root, VISIT_SCHEMA, sink, checkpoint, file_glob="visit_feed.parquet")
-    bronze = ingest_to_bronze(spark, root, VISIT_SCHEMA, sink, checkpoint, file_glob="visit_feed.parquet")
+    feed = table_path(root, "visit_feed")
+    ingest_to_bronze(spark, feed, VISIT_SCHEMA, sink, checkpoint)
+    bronze = ingest_to_bronze(spark, feed, VISIT_SCHEMA, sink, checkpoint)
     return bronze.drop("ingestion_date")
 
 
@@ -548,8 +606,8 @@ def stream_refresh_staging(spark: SparkSession, root: str) -> DataFrame:
     """Keep staged visits current from the streamed visit feed."""
     base = work_dir(spark, "stream_refresh")
     store = TableStore(spark, f"{base}/tables")
-    return refresh_from_stream(spark, root, VISIT_SCHEMA, VISIT, store, f"{base}/_checkpoint",
-                               file_glob="visit_feed.parquet")
+    return refresh_from_stream(spark, table_path(root, "visit_feed"), VISIT_SCHEMA, VISIT, store,
+                               f"{base}/_checkpoint")
 
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:

@@ -50,10 +50,12 @@ def scd2_apply(history: DataFrame | None, staged: DataFrame, key: str, ts: str =
       a run changes nothing;
     - keys missing from the staged table stay open.
 
-    With ``since_mark`` only staged rows loaded after the history's newest
-    ``valid_from`` are compared: every earlier staged row was already
+    With ``since_mark`` only staged rows loaded at or after the history's
+    newest ``valid_from`` are compared: every earlier staged row was already
     applied by an earlier run, so the join is as large as the run's changes
-    rather than the whole table (one small aggregate finds the mark).
+    rather than the whole table (one small aggregate finds the mark). Rows
+    loaded at that very time count, because one load may reach staging in
+    two runs.
     """
     source = (staged.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
               .withColumn("updated_at", F.col(ts))
@@ -64,7 +66,7 @@ def scd2_apply(history: DataFrame | None, staged: DataFrame, key: str, ts: str =
     if since_mark:
         mark = history.agg(F.max("valid_from")).first()[0]
         if mark is not None:
-            source = source.filter(F.col("updated_at") > _ntz(mark))
+            source = source.filter(F.col("updated_at") >= _ntz(mark))
     columns = history.columns
     source = source.select(*columns)
     closed = history.filter(F.col("valid_to").isNotNull())
@@ -79,14 +81,6 @@ def scd2_apply(history: DataFrame | None, staged: DataFrame, key: str, ts: str =
     return closed.unionByName(open_after).unionByName(newer)
 
 
-def current_versions(history: DataFrame, valid_to: str = "valid_to") -> DataFrame:
-    return history.filter(F.col(valid_to).isNull())
-
-
-def expired_versions(history: DataFrame, valid_to: str = "valid_to") -> DataFrame:
-    return history.filter(F.col(valid_to).isNotNull())
-
-
 def _ntz(t: dt.datetime | str) -> Column:
     text = t.isoformat(sep=" ") if isinstance(t, dt.datetime) else t
     return F.lit(text).cast("timestamp_ntz")

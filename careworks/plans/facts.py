@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careworks.functions.keys import surrogate_key, timestamp_text
@@ -145,21 +145,20 @@ def fact_billing_one_policy(stg_billing: DataFrame, dim_patient_current: DataFra
 
     The policy is the patient's current one whose number matches the bill's,
     then the latest effective date (NULL last), then the smallest
-    insurance_id. Candidates are ranked per bill by a top-1 window.
+    insurance_id. Each patient's few policies are gathered in that order
+    and joined once, so every bill stays one row, those without an ID too.
     """
     b = _with_patient(stg_billing.withColumnRenamed("patient_id", "_src_patient_id"), dim_patient_current,
                       "_src_patient_id")
-    pol = dim_insurance_current.select("insurance_sk", F.col("patient_id").alias("_policy_patient_id"),
-                                       F.col("insurance_number").alias("_policy_number"),
-                                       F.col("effective_date").alias("_policy_effective"),
-                                       F.col("insurance_id").alias("_policy_id"))
-    paired = b.join(pol, b["_src_patient_id"] == pol["_policy_patient_id"], "left")
-    # Staged bills are unique by billing_id (the NULL key is one row), so the
-    # ranking is per billing_id.
-    rank = Window.partitionBy("billing_id").orderBy(
-        F.coalesce(F.col("_policy_number") == F.col("insurance_number"), F.lit(False)).desc(),
-        F.col("_policy_effective").desc_nulls_last(), F.col("_policy_id").asc_nulls_last())
-    chosen = paired.withColumn("_r", F.row_number().over(rank)).filter(F.col("_r") == 1)
+    newest_first = F.struct(F.col("effective_date").isNull(), -F.unix_date("effective_date"),
+                            F.col("insurance_id").isNull(), "insurance_id", "insurance_number", "insurance_sk")
+    pol = (dim_insurance_current.where(F.col("patient_id").isNotNull())
+           .groupBy(F.col("patient_id").alias("_policy_patient_id"))
+           .agg(F.sort_array(F.collect_list(newest_first)).alias("_policies")))
+    same_number = F.filter("_policies", lambda p: p["insurance_number"] == F.col("insurance_number"))
+    chosen = (b.join(pol, b["_src_patient_id"] == pol["_policy_patient_id"], "left")
+              .withColumn("insurance_sk", F.coalesce(F.get(same_number, F.lit(0)),
+                                                     F.get("_policies", F.lit(0)))["insurance_sk"]))
     chosen = _with_date(chosen, dim_date, "billing_date")
     return chosen.select(
         surrogate_key("billing_id").alias("billing_sk"), "billing_id", "patient_sk",

@@ -460,7 +460,7 @@ def lab_trend_analytics(fact_lab_result: DataFrame, as_of: dt.datetime | str) ->
                     F.col("doctor_id").alias("ordering_doctor_id")))
     prev = previous_in_order(rows, ["patient_id", "test_name"], ["test_date", "lab_id"],
                              {"previous_result": "numeric_result"})
-    change = (F.col("numeric_result") - F.col("previous_result")).cast("decimal(38,0)")
+    change = F.try_subtract("numeric_result", "previous_result").try_cast("decimal(38,0)")
     trend = (F.when(F.col("previous_result").isNull(), "FIRST_RESULT")
              .when(F.col("numeric_result") > F.col("previous_result"), "INCREASED")
              .when(F.col("numeric_result") < F.col("previous_result"), "DECREASED").otherwise("NO_CHANGE"))

@@ -15,13 +15,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careworks import AS_OF
 from careworks.plans import checks, marts
 from careworks.plans.snapshots import HISTORY_ENTITIES, advance_history, build_history
-from careworks.plans.staging import ENTITIES, stage
+from careworks.plans.staging import ENTITIES, LANDING_SOURCE, stage
 from careworks.plans.warehouse import Warehouse
 from careworks.sources.feeds import read_table
-from careworks.sources.landing import LandingLoader
+from careworks.sources.landing import LandingLoader, scan_landing
 from careworks.sources.store import TableStore
 
 DIMENSIONS = ("dim_patient", "dim_insurance", "dim_doctor", "dim_department")
@@ -32,11 +31,10 @@ FACTS = ("fact_visit", "fact_diagnosis", "fact_medication", "fact_lab_result", "
 
 # Bronze tables that landing loads append to, by staged entity.
 LANDING_BRONZE = {"lab_result": "bronze_lab_result", "diagnosis": "bronze_diagnosis"}
-LANDING_SOURCE = "LANDING_FILE"
 
 
-def with_landing_rows(feed: DataFrame, store: TableStore, entity: str) -> DataFrame:
-    """The feed plus rows loaded from landing extracts for the same entity.
+def landing_rows(feed: DataFrame, store: TableStore, entity: str) -> DataFrame | None:
+    """Rows loaded from landing extracts for an entity, with its feed's columns; None if there are none.
 
     Loaded rows carry the load's time and sequence; they have no creation
     time and come from the landing area as their source system.
@@ -44,13 +42,12 @@ def with_landing_rows(feed: DataFrame, store: TableStore, entity: str) -> DataFr
     table = LANDING_BRONZE.get(entity)
     loaded = store.read_all(table) if table else None
     if loaded is None:
-        return feed
-    rows = loaded.select(*[
+        return None
+    return loaded.select(*[
         F.lit(LANDING_SOURCE).alias(c) if c == "source_system"
         else F.lit(None).cast(t.dataType).alias(c) if c not in loaded.columns
         else F.col(c).cast(t.dataType).alias(c)
         for c, t in ((f.name, f) for f in feed.schema.fields)])
-    return feed.unionByName(rows)
 
 
 def _marts(wh: Warehouse, as_of) -> dict:
@@ -77,16 +74,20 @@ def _marts(wh: Warehouse, as_of) -> dict:
     }
 
 
-def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime | str = AS_OF,
-            parallel_writes: int = 8) -> DataFrame:
+def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime | str | None = None,
+            parallel_writes: int = 8, landing_folder: str | None = None) -> DataFrame:
     """Run every layer from the feeds under ``root`` into tables under ``store_root``.
 
     Tables of one layer do not depend on each other, so up to
     ``parallel_writes`` of them are written at once (Spark runs jobs
     submitted from several threads side by side); a layer starts only when
-    the one it reads is fully written. Returns one row per table written:
-    layer, table_name, version path and row count (read from the files).
+    the one it reads is fully written. Landing extracts come from the stored
+    listing ``landing_files``, or from ``landing_folder`` if it is given.
+    ``as_of`` is the run time that rows are stamped with, by default now.
+    Returns one row per table written: layer, table_name, version path and
+    row count (read from the files).
     """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     store = TableStore(spark, store_root)
     written: list[tuple[str, str, str]] = []
     pending: list[tuple[str, str, callable]] = []
@@ -103,14 +104,14 @@ def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime
         pending.clear()
 
     loader = LandingLoader(store, as_of)
-    landing = read_table(spark, root, "landing_files")
+    landing = scan_landing(spark, landing_folder) if landing_folder else read_table(spark, root, "landing_files")
     loader.load_lab_files(landing)
     loader.load_diagnosis_files(landing)
 
     for name, entity in ENTITIES.items():
-        bronze = with_landing_rows(read_table(spark, root, entity.feed), store, name)
+        bronze = read_table(spark, root, entity.feed)
         target = store.read(f"stg_{name}") if store.exists(f"stg_{name}") else None
-        save("staging", f"stg_{name}", stage(entity, bronze, as_of, target))
+        save("staging", f"stg_{name}", stage(entity, bronze, as_of, target, landing_rows(bronze, store, name)))
     flush()
 
     for name in HISTORY_ENTITIES:
@@ -119,8 +120,7 @@ def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime
         if store.exists(history_name):
             history = advance_history(entity, store.read(history_name), store.read(f"stg_{name}"))
         else:
-            history = build_history(entity, with_landing_rows(read_table(spark, root, entity.feed), store, name),
-                                    as_of)
+            history = build_history(entity, read_table(spark, root, entity.feed), as_of)
         save("history", history_name, history)
     flush()
 

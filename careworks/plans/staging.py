@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careworks.functions.cleanse import clean_string, null_if_blank, whole_number
-from careworks.operators.changes import LOAD_DATE, latest_per_key, rows_after_mark, upsert
+from careworks.operators.changes import LOAD_DATE, SEQ, latest_per_key, rows_after_mark, upsert
 
 
 @dataclass(frozen=True)
@@ -82,15 +82,32 @@ def cleanse(entity: Entity, rows: DataFrame, as_of: dt.datetime | str) -> DataFr
     return rows.select(*out, run_time(as_of).alias("processed_at"))
 
 
+# Source system of rows that were loaded from landing extracts.
+LANDING_SOURCE = "LANDING_FILE"
+
+
 def stage(entity: Entity, bronze: DataFrame, as_of: dt.datetime | str,
-          target: DataFrame | None = None) -> DataFrame:
+          target: DataFrame | None = None, landed: DataFrame | None = None) -> DataFrame:
     """One staging run.
 
     Without ``target`` it is a full refresh. With the stored staged table
     as ``target``, only rows after its high-water mark are read (the mark
     becomes a literal filter on the feed scan), and the newest of them per
     key replace the matching staged rows.
+
+    ``landed`` holds rows loaded from landing extracts. The feed and the
+    landing area move on at different times, so each has a mark of its own:
+    a landing load does not hide feed rows that arrive after it. Landing
+    loads number their rows on, so their mark is the sequence alone.
     """
-    delta = bronze if target is None else rows_after_mark(bronze, target)
+    if target is None:
+        delta = bronze if landed is None else bronze.unionByName(landed, allowMissingColumns=True)
+    else:
+        from_landing = F.col("source_system").eqNullSafe(F.lit(LANDING_SOURCE))
+        delta = rows_after_mark(bronze, target if landed is None else target.where(~from_landing))
+        if landed is not None:
+            staged = target.where(from_landing).agg(F.max(SEQ)).first()[0]
+            delta = delta.unionByName(landed.where(F.col(SEQ) > F.lit(staged if staged is not None else -1)),
+                                      allowMissingColumns=True)
     newest = cleanse(entity, latest_per_key(delta.drop(LOAD_DATE), entity.key), as_of)
     return newest if target is None else upsert(target, newest, entity.key)

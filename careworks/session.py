@@ -20,16 +20,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "careworks", extra: dict | None = None) -> SparkSession:
     """Create or fetch a session with the settings the warehouse relies on.
 
     UTC session time, ANSI casts and adaptive execution (runtime broadcast
     conversion, partition coalescing, skew-join splitting) are always on.
+    Without ``shuffle_partitions`` a local session uses 8 and a cluster keeps
+    its own setting.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

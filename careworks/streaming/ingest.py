@@ -16,6 +16,11 @@ from pyspark.sql.types import StructType
 from careworks.operators.changes import LOAD_DATE
 
 
+def file_or_folder(path: str) -> str:
+    """The path as a pattern: Spark's file stream takes a single file only from one, a folder either way."""
+    return path if set(path) & set("*?[{") else f"{path[:-1]}[{path[-1]}]"
+
+
 def start_ingest(spark: SparkSession, source_dir: str, schema: StructType, sink_dir: str, checkpoint_dir: str,
                  file_glob: str | None = None, available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the bronze append stream; returns the StreamingQuery."""
@@ -24,7 +29,7 @@ def start_ingest(spark: SparkSession, source_dir: str, schema: StructType, sink_
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source_dir).withColumn(LOAD_DATE, F.to_date("ingestion_timestamp"))
+    stream = reader.parquet(file_or_folder(source_dir)).withColumn(LOAD_DATE, F.to_date("ingestion_timestamp"))
     writer = (stream.writeStream.format("parquet").outputMode("append").partitionBy(LOAD_DATE)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from careworks.operators.history import scd2_apply
 from careworks.plans.staging import Entity, stage
 from careworks.sources.store import TableStore
+from careworks.streaming.ingest import file_or_folder
 
 
 def _version(batch_id: int) -> str:
@@ -53,7 +54,7 @@ def start_refresh(spark: SparkSession, source_dir: str, schema: StructType, enti
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source_dir)
+    stream = reader.parquet(file_or_folder(source_dir))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(store, entity, batch, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))

@@ -44,3 +44,11 @@ def test_rounded_ratio_is_exact(spark):
     assert got == [14.38, 33.33, 66.67, None, -12.5, None, None]
     money = spark.createDataFrame([(Decimal("100.005"), 1)], "n decimal(10,3), d bigint")
     assert money.select(rounded_ratio(F.col("n").cast("decimal(18,2)"), "d")).first()[0] == 100.01
+
+
+def test_very_long_numbers_do_not_stop_a_query(spark):
+    long, longest, longer = "9" * 34, "9" * 38, "9" * 39
+    rows = spark.createDataFrame([(long,), (longest,), (longer,), ("5\n",), (longest + ".5",)], "t string")
+    number = whole_number_text("t")
+    found = [r.n for r in rows.select(number.alias("n"), rounded_ratio(number, number, 100)).collect()]
+    assert found == [int(long), int(longest), None, None, None]

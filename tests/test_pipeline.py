@@ -2,6 +2,7 @@
 
 import os
 
+from careworks import AS_OF
 from careworks.plans.pipeline import refresh
 from careworks.session import work_dir
 from careworks.sources.store import TableStore
@@ -17,7 +18,7 @@ def _rows(df):
 def test_refresh_then_rerun_changes_nothing(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     store_root = work_dir(spark, "test-pipeline")
-    manifest = refresh(spark, root, store_root).collect()
+    manifest = refresh(spark, root, store_root, AS_OF).collect()
     written = {r.table_name: r.row_count for r in manifest}
     assert {"stg_visit", "visit_snapshot", "fact_visit", "patient_risk_score", "quality_test_report"} <= set(written)
     store = TableStore(spark, store_root)
@@ -25,7 +26,7 @@ def test_refresh_then_rerun_changes_nothing(spark, data_dir):
     landed = store.read("fact_lab_result").where("source_system = 'LANDING_FILE'").count()
     assert landed == store.read_all("bronze_lab_result").select("lab_id").distinct().count() > 0
     first = {name: _rows(store.read(name)) for name in COMPARED}
-    refresh(spark, root, store_root)
+    refresh(spark, root, store_root, AS_OF)
     for name in COMPARED:
         assert len(store.versions(name)) == 2, name
         assert _rows(store.read(name)) == first[name], name
