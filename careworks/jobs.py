@@ -10,7 +10,7 @@ full refresh) write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from functools import wraps
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +19,15 @@ from careworks import AS_OF
 from careworks.functions.cleanse import clean_severity, standardize_billing_status
 from careworks.functions.masks import ANALYST, DOCTOR, Principal
 from careworks.operators.history import state_at, version_timeline
-from careworks.plans import checks, marts, security
+from careworks.plans import checks, journeys, marts, security
 from careworks.plans.pipeline import refresh
-from careworks.plans.staging import BILLING, VISIT, stage
+from careworks.plans.snapshots import HISTORY_ENTITIES
+from careworks.plans.staging import BILLING, ENTITIES, VISIT, stage
 from careworks.plans.warehouse import Warehouse
 from careworks.session import work_dir
 from careworks.sources.feeds import read_table, table_path
-from careworks.sources.landing import LandingLoader, landing_file_listing as route_landing_files
-from careworks.sources.schemas import VISIT as VISIT_SCHEMA
+from careworks.sources.landing import LandingLoader, landing_file_listing as route_landing_files, parse_lab_files, route
+from careworks.sources.schemas import TABLES, VISIT as VISIT_SCHEMA
 from careworks.sources.store import TableStore
 from careworks.streaming.ingest import ingest_to_bronze
 from careworks.streaming.refresh import refresh_from_stream
@@ -610,6 +611,47 @@ def stream_refresh_staging(spark: SparkSession, root: str) -> DataFrame:
                                f"{base}/_checkpoint")
 
 
+def stream_refresh_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Stream patients, visits, medications, bills and policies to bronze and staging; one row per staged key."""
+    base = work_dir(spark, "stream_feeds")
+    store = TableStore(spark, f"{base}/tables")
+    found = []
+    for name in HISTORY_ENTITIES:
+        entity = ENTITIES[name]
+        feed, schema = table_path(root, entity.feed), TABLES[entity.feed]
+        bronze = ingest_to_bronze(spark, feed, schema, f"{base}/bronze_{name}", f"{base}/_bronze_{name}")
+        staged = refresh_from_stream(spark, feed, schema, entity, store, f"{base}/_staging_{name}")
+        status = {"visit": "visit_status", "billing": "billing_status", "patient": None}.get(name, "status")
+        counts = bronze.groupBy(entity.key).agg(F.count("*").alias("bronze_rows"))
+        found.append(staged.join(counts, entity.key).select(
+            F.lit(name.upper()).alias("feed"), F.col(entity.key).alias("record_id"), "patient_id" if name != "patient"
+            else F.col(entity.key).alias("patient_id"), (F.col(status) if status else F.lit(None).cast("string"))
+            .alias("status"), "sequence", "ingestion_timestamp", "bronze_rows"))
+    return reduce(DataFrame.unionByName, found)
+
+
+@published
+def claim_settlement_time(spark, root, store=None):
+    """How long each bill took to be paid or denied, and whether it was reopened."""
+    return journeys.claim_settlement_time(_wh(spark, root, store).history("billing"))
+
+
+@published
+def patient_timeline(spark, root, store=None):
+    """Each patient's visits, diagnoses, medications, lab results and bills in time order."""
+    wh = _wh(spark, root, store)
+    staged = {table: wh.stg(table) for table, *_ in journeys.TIMELINE_EVENTS.values()}
+    return journeys.patient_timeline(staged, wh.dim_patient_current)
+
+
+def lab_landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each lab extract against loads and staged lab results, per test date."""
+    landing = read_table(spark, root, "landing_files")
+    rows, _ = parse_lab_files(landing.where(route(F.col("file_name")) == "LAB_RESULT"))
+    loads = spark.read.parquet(table_path(root, "landing_loads"))
+    return journeys.lab_landing_reconciliation(rows, loads, read_table(spark, root, "lab_feed"))
+
+
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Run every layer into a fresh store; one row per table written."""
     return refresh(spark, root, work_dir(spark, "warehouse"), AS_OF)

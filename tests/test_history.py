@@ -14,7 +14,7 @@ T1, T2 = ts("2025-05-01 10:00:00"), ts("2025-05-02 10:00:00")
 
 
 def _bill(status, when, seq=1):
-    return {"billing_id": "1001", "patient_id": "P001", "billing_status": status, "amount": money("500.00"),
+    return {"billing_id": "BIL-7", "patient_id": "PAT-3", "billing_status": status, "amount": money("73.20"),
             "ingestion_timestamp": when, "sequence": seq}
 
 
