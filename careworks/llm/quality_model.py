@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from careworks.llm.surface import CLASS_NAMES, character_classes, counts
+from careworks.llm.surface import CLASS_NAMES, counts
 from careworks.llm.quality_rules import histograms
 from careworks.llm.scratch import stored
 from careworks.llm.words import Words, blocks

@@ -50,8 +50,8 @@ def test_components_of_chains_and_stars(spark):
 
 def test_near_copies_and_odd_rows(spark):
     texts = [sentence(1, 400), sentence(1, 400).upper(), sentence(2, 400), sentence(1, 400) + " z"]
-    docs = documents(spark, [*texts, *((k + 10 if isinstance(t, tuple) is False else t[0], t if not isinstance(t, tuple)
-                                        else t[1]) for k, t in enumerate(ODD))])
+    odd = [text if isinstance(text, tuple) else (k + 10, text) for k, text in enumerate(ODD)]
+    docs = documents(spark, [*texts, *odd])
     rows = near_duplicates(docs).collect()
     text = {row.doc_id: row.text for row in docs.collect()}
     assert len(rows) == docs.count()

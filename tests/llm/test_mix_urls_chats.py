@@ -31,10 +31,9 @@ def test_targets_equal_repeated_sharing(spark):
 
 def test_mix_takes_what_the_targets_say(spark):
     docs = documents(spark, []).limit(0)
-    for source, n in (("a", 900), ("b", 300), (None, 60)):
-        docs = docs.union(spark.range(n).select(
-            (F.col("id") + F.length(F.coalesce(F.lit(source), F.lit("xyz"))) * 1000 + F.ascii(F.lit(source or "z")) * 10_000),
-            F.repeat(F.lit("word "), (F.col("id") % 7).cast("int")), F.lit("xx"), F.lit(source), F.lit("mine")))
+    for k, (source, n) in enumerate([("a", 900), ("b", 300), (None, 60)]):
+        docs = docs.union(spark.range(k * 1000, k * 1000 + n).select(
+            "id", F.repeat(F.lit("word "), (F.col("id") % 7).cast("int")), F.lit("xx"), F.lit(source), F.lit("mine")))
     plan = plan_mix(docs, even_weights(docs)).toPandas()
     assert len(plan) == 1260 and plan.copies.between(0, 3).all()
     plan["taken"] = plan["size"] * plan.copies
@@ -57,7 +56,8 @@ def test_longest_entry_decides(spark):
             ("http://example.org", None, "allow"), ("x://shop.com/de/1#/fr/", "com/de/", "block"),
             ("http://notcom/de/", None, "allow"), ("no scheme.org/", None, "allow"), (None, None, "allow"),
             ("http://a.org:80/", None, "allow"), ("http://example.org/es", "org/", "allow")]
-    pages = spark.createDataFrame([(k, url[0], "mine") for k, url in enumerate(urls)], "page_id int, url string, rule string")
+    pages = spark.createDataFrame([(k, url[0], "mine") for k, url in enumerate(urls)],
+                                  "page_id int, url string, rule string")
     found = judge(pages, CRAWL_RULES, ["page_id"]).orderBy("page_id").collect()
     assert [(row.rule, row.verdict) for row in found] == [url[1:] for url in urls]
     assert found[0].host == "a.example.org" and found[0].path == "/en/17"
