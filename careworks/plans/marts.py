@@ -243,21 +243,19 @@ def doctors_performance(fact_visit: DataFrame, fact_diagnosis: DataFrame, fact_b
     group = ["doctor_sk", "date_sk"]
     v = fact_visit.select("visit_id", "patient_sk", "doctor_sk", "date_sk", "visit_status")
     per_visit_dx = (fact_diagnosis.where(F.col("visit_id").isNotNull()).groupBy("visit_id")
-                    .agg(F.count("*").alias("_dx_rows")))
+                    .agg(F.count("*").alias("_dx_rows"), F.count("diagnosis_id").alias("_dx_ids")))
     bills = _bills_by_patient_day(fact_billing_history)
     weighted = (v.join(per_visit_dx, on="visit_id", how="left")
                 .join(bills, on=["patient_sk", "date_sk"], how="left")
                 .withColumn("_w", F.coalesce(F.col("_dx_rows"), F.lit(1))))
     visits = weighted.groupBy(*group).agg(
         *_visit_counts(), F.count_distinct("patient_sk").alias("unique_patients"),
+        F.sum("_dx_ids").alias("total_diagnoses"),
         F.sum(F.col("_billed") * F.col("_w")).alias("_billed"),
         F.sum(F.col("_paid") * F.col("_w")).alias("_paid"),
         F.sum(F.col("_denied") * F.col("_w")).alias("_denied"))
-    diagnoses = (v.select("visit_id", *group).where(F.col("visit_id").isNotNull())
-                 .join(fact_diagnosis.select("visit_id", "diagnosis_id"), on="visit_id", how="inner")
-                 .groupBy(*group).agg(F.count("diagnosis_id").alias("total_diagnoses")))
     claims = _claims_by_group(v, fact_billing_history, group)
-    out = _null_safe_join(_null_safe_join(visits, diagnoses, group), claims, group)
+    out = _null_safe_join(visits, claims, group)
     docs = dim_doctor.select(F.col("doctor_sk").alias("_d_sk"), "doctor_id")
     out = out.join(docs, out["doctor_sk"] == docs["_d_sk"], "left")
     out = _with_calendar(out, dim_date, "visit")

@@ -16,7 +16,8 @@ def test_settlement_of_reopened_and_unsettled_bills(spark):
             ("B", "DENIED", day[1], 4), ("C", None, day[0], 5), ("C", None, day[1], 5), ("C", "void", day[2], 6)]
     history = spark.createDataFrame(rows, "billing_id string, billing_status string, valid_from timestamp_ntz, amount int")
     found = [tuple(r) for r in journeys.claim_settlement_time(history).orderBy("billing_id").collect()]
-    assert found == [("A", day[0], day[2], "PAID", 2, True, 3, None, 3), ("B", day[1], day[1], "DENIED", 0, False, 0, "DENIED", 4),
+    assert found == [("A", day[0], day[2], "PAID", 2, True, 3, None, 3),
+                     ("B", day[1], day[1], "DENIED", 0, False, 0, "DENIED", 4),
                      ("C", day[0], None, None, None, False, 1, "void", 6)]
 
 
@@ -39,7 +40,8 @@ def test_timeline_equals_sorted_events(spark, data_dir, folder):
 
 
 def test_reconciliation_counts_lines_of_partial_and_repeated_loads(spark):
-    extract = spark.createDataFrame([("f", n, i, None) for n, i in ((2, "a"), (3, "b"), (4, None), (5, "c"))] + [("g", 2, "a", None), ("g", 3, "z", None)],
+    lines = [("f", 2, "a"), ("f", 3, "b"), ("f", 4, None), ("f", 5, "c"), ("g", 2, "a"), ("g", 3, "z")]
+    extract = spark.createDataFrame([(*line, None) for line in lines],
                                     "file_path string, line_number int, lab_id string, test_date date")
     when = ts("2025-01-01 00:00:00")
     loads = spark.createDataFrame([("f", when, 3), ("f", when, 2), ("gone", when, None)],
@@ -52,7 +54,9 @@ def test_reconciliation_counts_lines_of_partial_and_repeated_loads(spark):
 def test_streamed_feeds_equal_staging(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     found = {(r.feed, r.record_id): r for r in jobs.stream_refresh_feeds(spark, root).collect()}
-    want = {("BILLING", r.billing_id): r for r in jobs.stg_billing(spark, root).where("billing_id is not null and ingestion_timestamp is not null").collect()}
+    staged = jobs.stg_billing(spark, root).where("billing_id is not null and ingestion_timestamp is not null")
+    want = {("BILLING", r.billing_id): r for r in staged.collect()}
     bills = {key: r for key, r in found.items() if key[0] == "BILLING"}
-    assert set(want) <= set(bills) and {key[0] for key in found} == {"PATIENT", "VISIT", "MEDICATION", "BILLING", "INSURANCE"}
+    assert set(want) <= set(bills)
+    assert {key[0] for key in found} == {"PATIENT", "VISIT", "MEDICATION", "BILLING", "INSURANCE"}
     assert all(bills[key].status == r.billing_status and bills[key].bronze_rows > 0 for key, r in want.items())

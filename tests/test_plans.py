@@ -1,5 +1,6 @@
 """Physical-plan checks: no Python UDFs, filters at the scan, pruned reads."""
 
+import inspect
 import os
 
 import pytest
@@ -13,6 +14,11 @@ PLANNED = ["stg_visit", "patient_snapshot", "fact_visit", "patient_360", "doctor
            "masked_patient_extract", "quality_test_report"]
 
 
+def _job(name):
+    """The job's own plan, without the step that writes its table."""
+    return inspect.unwrap(getattr(jobs, name))
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -24,7 +30,7 @@ def folder(data_dir):
 
 @pytest.mark.parametrize("name", PLANNED)
 def test_no_python_udf(spark, folder, name):
-    plan = _plan(getattr(jobs, name)(spark, folder))
+    plan = _plan(_job(name)(spark, folder))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -44,10 +50,10 @@ def test_listing_does_not_read_contents(spark, folder):
 
 
 def test_calendar_is_broadcast(spark, folder):
-    plan = _plan(jobs.fact_visit(spark, folder))
+    plan = _plan(_job("fact_visit")(spark, folder))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
 def test_newest_row_is_limited_before_the_shuffle(spark, folder):
-    plan = _plan(jobs.stg_visit(spark, folder))
+    plan = _plan(_job("stg_visit")(spark, folder))
     assert "WindowGroupLimit" in plan and "Partial" in plan
