@@ -20,7 +20,8 @@ from careworks.functions.cleanse import clean_severity, standardize_billing_stat
 from careworks.functions.masks import ANALYST, DOCTOR, Principal
 from careworks.operators.history import state_at, version_timeline
 from careworks.plans import checks, journeys, marts, security
-from careworks.plans.pipeline import refresh
+from careworks.plans.pipeline import checked_refresh as refresh_with_checks, refresh
+from careworks.plans.prediction import learn_returns, score_returns, visit_features
 from careworks.plans.snapshots import HISTORY_ENTITIES
 from careworks.plans.staging import BILLING, ENTITIES, VISIT, stage
 from careworks.plans.warehouse import Warehouse
@@ -36,6 +37,8 @@ from careworks.streaming.refresh import refresh_from_stream
 STATE_TIME = "2025-06-30 12:00:00"
 # Cut-off of the first run of the two-run billing staging example.
 FIRST_RUN_TIME = "2025-07-01 00:00:00"
+# Readmission prediction learns from visits before the first date and scores those from the second on.
+LEARN_BEFORE, SCORE_FROM = "2025-06-01", "2025-07-01"
 
 
 def _wh(spark: SparkSession, root: str, store: str | None = None) -> Warehouse:
@@ -655,3 +658,28 @@ def lab_landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Run every layer into a fresh store; one row per table written."""
     return refresh(spark, root, work_dir(spark, "warehouse"), AS_OF)
+
+
+def checked_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh from the feeds alone with freshness and data tests in force; one row per mart."""
+    return refresh_with_checks(spark, root, work_dir(spark, "checked_warehouse"), AS_OF, load_landing=False)
+
+
+def readmission_prediction(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Probability that a patient returns within 30 days of each visit.
+
+    The features and the learned model are saved side by side, so that later
+    visits can be scored without learning again.
+    """
+    wh = _wh(spark, root, store)
+    records = [wh.stg("diagnosis").select("patient_id", "diagnosis_date"),
+               wh.stg("medication").select("patient_id", "start_date"),
+               wh.stg("lab_result").select("patient_id", "test_date")]
+    base = work_dir(spark, "readmission_prediction")
+    tables = TableStore(spark, f"{base}/tables")
+    tables.write(visit_features(wh.fact_visit, records), "visit_features")
+    features = tables.read("visit_features")
+    model = learn_returns(features, LEARN_BEFORE)
+    if model is not None:
+        model.save(f"{base}/model")
+    return score_returns(features.where(F.col("appointment_date") >= F.lit(SCORE_FROM).cast("date")), model)

@@ -153,6 +153,15 @@ def accepted_values_violations(wh: Warehouse) -> DataFrame:
     return q.accepted_values(wh.stg("diagnosis"), "severity", ACCEPTED_SEVERITIES)
 
 
+def failed_staging_tests(wh: Warehouse) -> DataFrame:
+    """The declared staging tests that some row violates: (model, column_name, test)."""
+    not_null = not_null_violations(wh).where("failures > 0").select("model", "column_name", F.lit("not_null").alias("test"))
+    unique = unique_violations(wh).select("model", "column_name", F.lit("unique").alias("test"))
+    accepted = accepted_values_violations(wh).select(
+        F.lit("stg_diagnosis").alias("model"), F.lit("severity").alias("column_name"), F.lit("accepted_values").alias("test"))
+    return q.union_all([not_null, unique, accepted]).distinct()
+
+
 def _table_checks(df: DataFrame, model: str, not_null_cols, unique_cols, boolean_cols) -> DataFrame:
     """All declared tests of one table in a single aggregate, one report line each."""
     aggs, lines = [], []

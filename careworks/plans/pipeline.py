@@ -10,6 +10,7 @@ recomputes from the last written table.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,32 @@ from careworks.plans.staging import ENTITIES, LANDING_SOURCE, stage
 from careworks.plans.warehouse import Warehouse
 from careworks.sources.feeds import read_table
 from careworks.sources.landing import LandingLoader, scan_landing
+from careworks.sources.schemas import BRONZE_NAMES
 from careworks.sources.store import TableStore
 
+LOG = logging.getLogger(__name__)
+
 DIMENSIONS = ("dim_patient", "dim_insurance", "dim_doctor", "dim_department")
 FACTS = ("fact_visit", "fact_diagnosis", "fact_medication", "fact_lab_result", "fact_billing",
          "fact_billing_one_policy", "fact_billing_history", "fact_billing_current", "fact_medication_history",
          "fact_medication_versions")
 
+# Feeds behind each mart.
+CLINICAL_FEEDS = ("patient_feed", "visit_feed", "diagnosis_feed", "lab_feed")
+BILLING_FEEDS = ("billing_feed", "policy_feed")
+MART_FEEDS = {
+    "patient_360": (*CLINICAL_FEEDS, "medication_feed", *BILLING_FEEDS),
+    "patient_health_summary": (*CLINICAL_FEEDS, "medication_feed"),
+    "revenue_analytics": ("patient_feed", *BILLING_FEEDS),
+    "claims_analytics": ("patient_feed", *BILLING_FEEDS),
+    "doctors_performance": (*CLINICAL_FEEDS, *BILLING_FEEDS),
+    "department_performance": (*CLINICAL_FEEDS, *BILLING_FEEDS),
+    "executive_dashboard": (*CLINICAL_FEEDS, *BILLING_FEEDS),
+    "readmission_analytics": CLINICAL_FEEDS,
+    "patient_risk_score": (*CLINICAL_FEEDS, "medication_feed"),
+    "medication_adherence": (*CLINICAL_FEEDS, "medication_feed"),
+    "lab_trend_analytics": CLINICAL_FEEDS,
+}
 
 # Bronze tables that landing loads append to, by staged entity.
 LANDING_BRONZE = {"lab_result": "bronze_lab_result", "diagnosis": "bronze_diagnosis"}
@@ -75,7 +95,8 @@ def _marts(wh: Warehouse, as_of) -> dict:
 
 
 def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime | str | None = None,
-            parallel_writes: int = 8, landing_folder: str | None = None) -> DataFrame:
+            parallel_writes: int = 8, landing_folder: str | None = None,
+            load_landing: bool = True, held_marts: frozenset[str] = frozenset()) -> DataFrame:
     """Run every layer from the feeds under ``root`` into tables under ``store_root``.
 
     Tables of one layer do not depend on each other, so up to
@@ -84,6 +105,7 @@ def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime
     the one it reads is fully written. Landing extracts come from the stored
     listing ``landing_files``, or from ``landing_folder`` if it is given.
     ``as_of`` is the run time that rows are stamped with, by default now.
+    Without ``load_landing`` no new extracts are loaded. Marts in ``held_marts`` are not rebuilt: their last published table stays.
     Returns one row per table written: layer, table_name, version path and
     row count (read from the files).
     """
@@ -103,10 +125,11 @@ def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime
             written.extend(pool.map(run, pending))
         pending.clear()
 
-    loader = LandingLoader(store, as_of)
-    landing = scan_landing(spark, landing_folder) if landing_folder else read_table(spark, root, "landing_files")
-    loader.load_lab_files(landing)
-    loader.load_diagnosis_files(landing)
+    if load_landing:
+        loader = LandingLoader(store, as_of)
+        landing = scan_landing(spark, landing_folder) if landing_folder else read_table(spark, root, "landing_files")
+        loader.load_lab_files(landing)
+        loader.load_diagnosis_files(landing)
 
     for name, entity in ENTITIES.items():
         bronze = read_table(spark, root, entity.feed)
@@ -136,7 +159,8 @@ def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime
     flush()
     wh = Warehouse(spark, root, as_of, store, reuse | frozenset(FACTS))
     for name, build in _marts(wh, as_of).items():
-        save("mart", name, build)
+        if name not in held_marts:
+            save("mart", name, build)
     save("quality", "quality_test_report", lambda: checks.quality_test_report(wh, as_of))
     flush()
 
@@ -149,3 +173,62 @@ def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime
     for frame in counts[1:]:
         manifest = manifest.unionByName(frame)
     return manifest.orderBy("_order").drop("_order")
+
+
+def checked_refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime | str | None = None,
+                    **options) -> DataFrame:
+    """Refresh the warehouse with its checks in force; one row per mart.
+
+    Freshness is checked first: a mart on a stale feed keeps its last
+    published table. The declared staging tests run last, on all feeds, and
+    mark the marts behind which they fail. The rows are stored as
+    ``refresh_checks``, and ``refresh_status`` says whether the run FAILED (a
+    stale feed or a failed test) or SUCCEEDED; a failed run is also logged.
+    ``options`` are those of ``refresh``.
+    """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    feed_of = {table: feed for feed, table in BRONZE_NAMES.items()}
+    grades = {feed_of[row["table_name"]]: row["status"]
+              for row in checks.freshness_report(Warehouse(spark, root, as_of), as_of).collect()}
+    stale = {feed for feed, status in grades.items() if status == "ERROR"}
+    held = frozenset(mart for mart, feeds in MART_FEEDS.items() if stale & set(feeds))
+    refresh(spark, root, store_root, as_of, held_marts=held, **options)
+
+    failed = [ENTITIES[row["model"].removeprefix("stg_")].feed for row in checks.failed_staging_tests(
+        Warehouse.from_store(spark, root, store_root, as_of)).collect()]
+    rows = [(mart, len(stale & set(feeds)), sum(grades[feed] == "WARN" for feed in feeds), mart not in held,
+             sum(feed in feeds for feed in failed)) for mart, feeds in MART_FEEDS.items()]
+    store = TableStore(spark, store_root)
+    store.write(spark.createDataFrame(
+        rows, "mart string, stale_feeds long, late_feeds long, rebuilt boolean, failed_tests long"), "refresh_checks")
+    status = "FAILED" if stale or failed else "SUCCEEDED"
+    store.write(spark.createDataFrame([(status, len(stale), len(failed))],
+                                      "status string, stale_feeds long, failed_tests long"), "refresh_status")
+    if status == "FAILED":
+        LOG.error("refresh failed its checks: %d stale feeds, %d failed tests", len(stale), len(failed))
+    return store.read("refresh_checks")
+
+
+def refresh_from_folder(spark: SparkSession, folder: str, feeds: dict[str, DataFrame], store: TableStore,
+                        as_of: dt.datetime | str) -> None:
+    """Load new extracts under ``folder`` and stage them beside newly delivered feed rows.
+
+    ``feeds`` maps the entities ``lab_result`` and ``diagnosis`` to their feeds.
+    """
+    loader = LandingLoader(store, as_of)
+    landing = scan_landing(spark, folder)
+    loader.load_lab_files(landing)
+    loader.load_diagnosis_files(landing)
+    for name, feed in feeds.items():
+        target = store.read(f"stg_{name}") if store.exists(f"stg_{name}") else None
+        store.write(stage(ENTITIES[name], feed, as_of, target, landing_rows(feed, store, name)), f"stg_{name}")
+
+
+def staged_with_files(store: TableStore, name: str) -> DataFrame:
+    """Staged rows of an entity with the landing file each came from, NULL for feed rows."""
+    staged, loaded = store.read(f"stg_{name}"), store.read_all(LANDING_BRONZE[name])
+    if loaded is None:
+        return staged.withColumn("file_path", F.lit(None).cast("string"))
+    files = loaded.select(F.col("sequence").alias("_sequence"), "file_path")
+    return staged.join(files, (F.col("source_system") == LANDING_SOURCE) & (F.col("sequence") == F.col("_sequence")),
+                       "left").drop("_sequence")
