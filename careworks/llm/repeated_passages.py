@@ -7,6 +7,11 @@ documents send one row per anchor, with a code for each window it stands
 for, and meet the other holders of that anchor there. Of windows that
 several texts of a block hold, only the earliest document's is sent: what a
 third of all documents quote is one row per block.
+
+A phrase that very many documents use in different surroundings would bring
+all their windows to one anchor. A sample of the documents shows which
+anchors are that common; their windows meet by the whole window instead. The
+sample decides only where windows meet, never which ones are compared.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from careworks.llm.words import SPACE, Words, blocks, covered, mixed, rolling
 
 #: Words of the shortest passage that counts as repeated, and of its anchor.
 WINDOW, ANCHOR = 13, 5
+#: One document in so many is sampled for common anchors; rows there that make one common; most anchors listed (8 bytes each).
+SAMPLED, COMMON_ROWS, MAX_COMMON = 64, 1_000, 1_000_000
 _WORD = re.compile(rf"[{SPACE}]*[^{SPACE}]+")
 
 
@@ -56,8 +63,11 @@ def packed(anchor: np.ndarray, key: np.ndarray, start: np.ndarray, length: np.nd
          pa.array(length.astype(np.int32)), codes], ["anchor", "key", "start", "windows", "codes"])
 
 
-def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of windows per anchor; rows without codes are windows already found to be repeated."""
+def send_windows(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of windows per anchor; rows without codes are windows already found to be repeated.
+
+    Windows with one of the ``common`` anchors are anchored by their own hash.
+    """
     for block in blocks(batches):
         block = block.take(pc.sort_indices(block.column("key")))
         keys = block.column("key").to_numpy()
@@ -78,6 +88,7 @@ def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed(mixed(windows[first]), own[first], place[first], length, pa.nulls(len(first), pa.binary()))
         sent = np.flatnonzero(own == earliest)
         anchor = anchors(hashes, starts)
+        anchor = np.where(np.isin(anchor, common), mixed(windows), anchor)
         first, length = runs(row[sent], place[sent], anchor[sent])
         codes = pa.Array.from_buffers(pa.binary(), len(first), [
             None, pa.py_buffer((4 * np.append(first, len(sent))).astype(np.int32)),
@@ -88,16 +99,18 @@ def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows that a smaller key has, from rows sorted by anchor."""
-    rest = None
+    held, last = [], None  # rows of the anchor that may go on in the next batch
     for batch in batches:
-        table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-        batch = table.to_batches()[0] if table.num_rows else batch
+        if not batch.num_rows:
+            continue
         anchor = batch.column("anchor").to_numpy()
-        whole = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0
-        rest = batch.slice(whole)
-        yield compare(batch.slice(0, whole))
-    if rest is not None:
-        yield compare(rest)
+        if anchor[-1] != last:
+            whole = int(np.searchsorted(anchor, anchor[-1]))
+            yield compare(pa.concat_batches([*held, batch.slice(0, whole)]))
+            held, last, batch = [], anchor[-1], batch.slice(whole)
+        held.append(batch)
+    if held:
+        yield compare(pa.concat_batches(held))
 
 
 def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -127,10 +140,23 @@ def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.Table.from_batches(found).combine_chunks().to_batches()[0] if sum(f.num_rows for f in found) else found[0]
 
 
+SENT = "anchor long, key long, start int, windows int, codes binary"
+
+
+def common_anchors(rows: DataFrame) -> np.ndarray:
+    """Anchors that very many documents share, the most frequent first, from a sample of (key, text) rows."""
+    sample = rows.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0)
+    found = (sample.mapInArrow(lambda batches: send_windows(batches, np.zeros(0, np.uint64)), SENT)
+             .where("codes is not null").groupBy("anchor").count().where(F.col("count") >= COMMON_ROWS)
+             .orderBy(F.desc("count"), "anchor").limit(MAX_COMMON).select("anchor").toArrow())
+    return found["anchor"].to_numpy().view(np.uint64)
+
+
 def repeated_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(key, start, windows): stretches of windows that also start in a document with a smaller key."""
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
-    return (rows.mapInArrow(send_windows, "anchor long, key long, start int, windows int, codes binary")
+    common = docs.sparkSession.sparkContext.broadcast(common_anchors(rows))
+    return (rows.mapInArrow(lambda batches: send_windows(batches, common.value), SENT)
             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(meet, "key long, start int, windows int"))
 
 

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from careworks.llm import repeated_passages
 from careworks.llm.components import connected_components
 from careworks.llm.near_duplicates import fingerprint_links, near_duplicates, one_per_group
 from careworks.llm.repeated_passages import without_repeats
@@ -63,8 +64,10 @@ def test_near_copies_and_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_repeated_passages_equal_a_search_of_all_windows(spark, seed):
+@pytest.mark.parametrize("seed, common_rows", [(0, 1000), (1, 1000), (2, 1), (3, 4)])
+def test_repeated_passages_equal_a_search_of_all_windows(spark, monkeypatch, seed, common_rows):
+    monkeypatch.setattr(repeated_passages, "SAMPLED", 2)
+    monkeypatch.setattr(repeated_passages, "COMMON_ROWS", common_rows)
     draw = random.Random(seed)
     passages = [sentence(k, n) for k, n in enumerate((12, 13, 14, 30, 80))]
     texts = [" ".join(draw.choice([*passages, sentence(draw.random(), 9)]) for _ in range(draw.randint(0, 6)))
