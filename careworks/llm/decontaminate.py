@@ -69,6 +69,33 @@ def tiles(item: list[int], text: list[int], least: int = MIN_TILE) -> list[tuple
         length = max(least, length // 2)
 
 
+class SeedIndex:
+    """Every run of ``MIN_TILE`` words in the items, to find the items that a text may leak."""
+
+    def __init__(self, texts: list[np.ndarray]):
+        keys = [shingle_keys(text, MIN_TILE) for text in texts]
+        self.lengths = np.array([len(text) for text in texts], np.int64)
+        self.width = self.lengths.max(initial=0) + MIN_TILE  # keeps the places of different items apart
+        places = [k * self.width + np.arange(len(own)) for k, own in enumerate(keys)]
+        seeds, places = (np.concatenate(parts) if parts else np.zeros(0, kind)
+                         for parts, kind in ((keys, np.uint64), (places, np.int64)))
+        order = np.argsort(seeds, kind="stable")
+        self.seeds, self.places = seeds[order], places[order]
+
+    def candidates(self, seeds: np.ndarray) -> np.ndarray:
+        """Items of which the given seeds of one text cover at least ``MIN_COVERAGE``.
+
+        All words of a tile lie in shared seeds, so no other item can be
+        leaked. A phrase that many items and texts have costs no tiling.
+        """
+        seeds = np.unique(seeds)
+        ranges = zip(np.searchsorted(self.seeds, seeds), np.searchsorted(self.seeds, seeds, "right"))
+        place = np.sort(np.concatenate([self.places[a:b] for a, b in ranges]))
+        items, first = np.unique(place // self.width, return_index=True)
+        covered = np.add.reduceat(np.minimum(np.diff(place, append=place[-1] + MIN_TILE), MIN_TILE), first)
+        return items[covered >= MIN_COVERAGE * self.lengths[items]]
+
+
 def leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
           item_text: str = "text") -> DataFrame:
     """Contaminated documents with each item they leak: (key, item, tiled_words, coverage).
@@ -97,17 +124,15 @@ def scan(rows: DataFrame, items: pa.Table, key_type: str, item_type: str) -> Dat
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, vocabulary = shared.value
-        seeds = defaultdict(set)
-        for k, item in enumerate(vocabulary.texts):
-            for seed in shingle_keys(item, MIN_TILE).tolist():
-                seeds[seed].add(k)
-        index = np.array(sorted(seeds), np.uint64)
+        index = SeedIndex(vocabulary.texts)
         for block in blocks(batches):
             numbers, row, _ = vocabulary.read(Words(block.column("text")))
             keys = shingle_keys(numbers, MIN_TILE)
             hits = np.flatnonzero(keys)
-            hits = hits[np.isin(keys[hits], index) & (row[hits] == row[hits + MIN_TILE - 1])]
-            pairs = sorted({(r, item) for r, seed in zip(row[hits].tolist(), keys[hits].tolist()) for item in seeds[seed]})
+            hits = hits[np.isin(keys[hits], index.seeds) & (row[hits] == row[hits + MIN_TILE - 1])]
+            in_row, start = np.unique(row[hits], return_index=True)
+            pairs = [(r, item) for r, seeds in zip(in_row.tolist(), np.split(keys[hits], start[1:]))
+                     for item in index.candidates(seeds).tolist()]
             out = []
             for r, item in pairs:
                 first, last = np.searchsorted(row, [r, r + 1])

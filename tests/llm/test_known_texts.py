@@ -1,6 +1,11 @@
-from careworks.llm.decontaminate import leaks, tiles, without_leaks
+import random
+
+import numpy as np
+
+from careworks.llm.decontaminate import MIN_COVERAGE, MIN_TILE, SeedIndex, leaks, tiles, without_leaks
 from careworks.llm.license_scan import scan
 from careworks.llm.templates import NOTICES
+from careworks.llm.vocabulary import shingle_keys
 from tests.llm.rows import ODD, documents, sentence
 
 
@@ -11,6 +16,20 @@ def test_tiles_cover_a_reordered_passage():
     assert tiles(item, item[:4]) == []
 
 
+def test_no_item_that_tiles_cover_is_left_out():
+    draw = random.Random(4)
+    for _ in range(60):
+        items = [np.array([draw.randrange(4) for _ in range(draw.randint(0, 25))], np.int32) for _ in range(6)]
+        text = np.array([draw.randrange(-1, 4) for _ in range(60)], np.int32)
+        leaked = {k for k, item in enumerate(items) if len(item) >= MIN_TILE and
+                  sum(size for _, _, size in tiles(item.tolist(), text.tolist())) >= MIN_COVERAGE * len(item)}
+        index, keys = SeedIndex(items), shingle_keys(text, MIN_TILE)
+        shared = keys[np.isin(keys, index.seeds)]
+        assert leaked <= set(index.candidates(shared).tolist() if len(shared) else [])
+    phrase = SeedIndex([np.arange(k, k + 12, dtype=np.int32) for k in range(3)])
+    assert phrase.candidates(shingle_keys(np.arange(5, dtype=np.int32), MIN_TILE)).tolist() == []
+
+
 def test_leaks_are_found_whole_reordered_and_changed(spark):
     item, other = sentence("item", 30), sentence("other", 40)
     words = item.split()
