@@ -1,5 +1,7 @@
 """Summary marts planned from a few made-up feed rows, with results worked out by hand."""
 
+from hashlib import md5
+
 import pytest
 
 from careworks import jobs
@@ -13,11 +15,16 @@ ROWS = {
                      {"patient_id": "P1", "first_name": " ann ", "ingestion_timestamp": SECOND}],
     "policy_feed": [{"insurance_id": f"I{k}", "patient_id": "P1", "insurance_number": f"N{k}"} for k in (1, 2)],
     "visit_feed": [
-        {"visit_id": "V1", "patient_id": "P1", "appointment_date": d("2025-03-05"), "visit_status": " completed "},
-        {"visit_id": "V2", "patient_id": "P1", "appointment_date": d("2025-03-20"), "visit_status": "Cancelled"},
-        {"visit_id": "V3", "patient_id": "P2", "appointment_date": d("2025-04-02"), "visit_status": "NO_SHOW"},
-        {"visit_id": "V4", "patient_id": "P2", "visit_status": "COMPLETED"}],
-    "diagnosis_feed": [{"diagnosis_id": "D1", "patient_id": "P1", "visit_id": "V1", "diagnosis_date": d("2025-03-05")}],
+        {"visit_id": "V1", "patient_id": "P1", "appointment_date": d("2025-03-05"), "visit_status": " completed ",
+         "department": "cardio", "doctor_id": "DOC1"},
+        {"visit_id": "V2", "patient_id": "P1", "appointment_date": d("2025-03-20"), "visit_status": "Cancelled",
+         "department": " Cardio"},
+        {"visit_id": "V3", "patient_id": "P2", "appointment_date": d("2025-04-02"), "visit_status": "NO_SHOW",
+         "department": "er"},
+        {"visit_id": "V4", "patient_id": "P2", "visit_status": "COMPLETED", "department": "ER"}],
+    "diagnosis_feed": [{"diagnosis_id": "D1", "patient_id": "P1", "visit_id": "V1", "diagnosis_date": d("2025-03-05"),
+                        "severity": "severe", "doctor_id": "DOC1"},
+                       {"diagnosis_id": "D2", "patient_id": "unknown"}],
     "medication_feed": [{"medication_id": "M1", "patient_id": "P1", "status": " active "},
                         {"medication_id": "M2", "patient_id": "P1", "status": "STOPPED"}],
     "lab_feed": [{"lab_id": "L1", "patient_id": "P1", "result_status": "abnormal", "test_date": d("2025-03-06")},
@@ -76,3 +83,38 @@ def test_claims_show_every_version_and_the_current_one(spark, feeds):
                      for r in jobs.claims_current_only(spark, feeds).collect())
     assert current == [("B1", "P1", "INSURED", 100, 0, 0), ("B2", "P2", "SELF_PAY", 0, 0, 0),
                        ("B3", "P2", "SELF_PAY", 0, 30, 0), ("B4", "P2", "SELF_PAY", 0, 0, 7)]
+
+
+def test_profile_has_a_row_per_policy_and_counts_bills_once_per_policy(spark, feeds):
+    found = sorted((r.patient_id, r.insurance_number or "", r.has_insurance, r.total_visits, r.total_diagnoses,
+                    r.total_billing_records, r.total_billed_amount, r.last_billing_date)
+                   for r in jobs.patient_360(spark, feeds).collect())
+    assert found == [("P1", "N1", True, 2, 1, 2, 200, d("2025-03-10")), ("P1", "N2", True, 2, 1, 2, 200, d("2025-03-10")),
+                     ("P2", "", False, 2, 0, 3, 77, d("2025-05-01"))]
+
+
+def test_risk_has_a_row_per_patient_version(spark, feeds):
+    """P1 has a severe diagnosis (20) and an abnormal result (15); one readmission is too few to count."""
+    found = sorted((r.patient_id, r.total_visits, r.readmissions_30_day, r.active_medications, r.risk_score, r.risk_category)
+                   for r in jobs.patient_risk_score(spark, feeds).collect())
+    assert found == [("P1", 1, 1, 1, 35, "MEDIUM")] * 2 + [("P2", 1, 0, 0, 0, "LOW")]
+
+
+def test_visits_without_a_date_do_not_reconcile(spark, feeds):
+    found = {tuple(r) for r in jobs.mart_reconciliation(spark, feeds).collect()}
+    assert found == {("CARDIO", 2, 2, True), ("ER", 1, 2, False)}
+
+
+def test_facts_look_up_their_keys(spark, feeds):
+    sk = lambda text: md5(text.encode()).hexdigest()
+    visits = {r.visit_id: r for r in jobs.fact_visit(spark, feeds).collect()}
+    assert len(visits) == 4
+    first, undated = visits["V1"], visits["V4"]
+    assert (first.visit_sk, first.patient_id, first.doctor_id, first.department_name, first.date_sk) == (
+        sk("V1"), "P1", "DOC1", "CARDIO", sk("2025-03-05"))
+    assert (undated.patient_id, undated.doctor_id, undated.department_name, undated.date_sk) == ("P2", None, "ER", None)
+    assert first.patient_sk and first.patient_sk != undated.patient_sk
+    diagnoses = {r.diagnosis_id: (r.patient_sk, r.patient_id, r.doctor_sk, r.severity, r.date_sk)
+                 for r in jobs.fact_diagnosis(spark, feeds).collect()}
+    assert diagnoses == {"D1": (first.patient_sk, "P1", first.doctor_sk, "SEVERE", sk("2025-03-05")),
+                         "D2": (None, None, None, None, None)}
