@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -44,26 +45,39 @@ def window_hashes(numbers: list[int], free: list[bool], length: int) -> Iterator
 
 
 def tiles(item: list[int], text: list[int], least: int = MIN_TILE) -> list[tuple[int, int, int]]:
-    """Non-overlapping common runs as (start in item, start in text, length), longest first."""
+    """Non-overlapping common runs as (start in item, start in text, length), longest first.
+
+    No common run of ``least`` free words is left. A run that a longer tile
+    cuts short is measured again and waits for its turn with what it has left.
+    """
     free_item, free_text, found = [True] * len(item), [number >= 0 for number in text], []
+
+    def common(own: int, start: int) -> int:
+        size = 0
+        while (own + size < len(item) and start + size < len(text) and free_item[own + size]
+               and free_text[start + size] and item[own + size] == text[start + size]):
+            size += 1
+        return size
+
     length = max(least, len(item))
     while True:
         at = defaultdict(list)
         for start, value in window_hashes(item, free_item, length):
             at[value].append(start)
-        matches = []
-        for start, value in window_hashes(text, free_text, length) if at else ():
-            for own in at.get(value, ()):
-                size = 0
-                while (own + size < len(item) and start + size < len(text) and free_item[own + size]
-                       and free_text[start + size] and item[own + size] == text[start + size]):
-                    size += 1
-                if size >= length:
-                    matches.append((size, own, start))
-        for size, own, start in sorted(matches, key=lambda match: (-match[0], match[1:])):
-            if all(free_item[own:own + size]) and all(free_text[start:start + size]):
-                free_item[own:own + size] = free_text[start:start + size] = [False] * size
-                found.append((own, start, size))
+        matches = [(-common(own, start), own, start)
+                   for start, value in (window_hashes(text, free_text, length) if at else ())
+                   for own in at.get(value, ())]
+        heapify(matches)
+        while matches:
+            size, own, start = heappop(matches)
+            left = common(own, start)
+            if left < length:
+                continue
+            if left < -size:
+                heappush(matches, (-left, own, start))
+                continue
+            free_item[own:own + left] = free_text[start:start + left] = [False] * left
+            found.append((own, start, left))
         if length == least:
             return found
         length = max(least, length // 2)

@@ -16,6 +16,12 @@ def test_tiles_cover_a_reordered_passage():
     assert tiles(item, item[:4]) == []
 
 
+def test_a_run_that_a_longer_tile_cuts_short_keeps_its_free_words():
+    the, a, b, c = [0], list(range(1, 7)), list(range(10, 15)), list(range(20, 23))
+    item, text = [*the, *a, *b, *the, *c], [*b, *the, *a, *the, *c]
+    assert tiles(item, text) == [(0, 5, 7), (7, 0, 5)]
+
+
 def test_no_item_that_tiles_cover_is_left_out():
     draw = random.Random(4)
     for _ in range(60):
