@@ -4,19 +4,20 @@ The fingerprints of all notices form an inverted index. A text's own
 fingerprints pick the notices it may hold and the diagonals on which they
 would lie; an alignment within a band around the diagonal then counts the
 notice's words that the text has in order, so missing, added and changed
-words only lower the coverage.
+words only lower the coverage. The words that name the licence must be there,
+so that a notice of another licence or version is not taken for a known one.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from careworks.llm.templates import NOTICES
+from careworks.llm.templates import MARKS, NOTICES
 from careworks.llm.vocabulary import Vocabulary, plain_words, shingle_keys
 from careworks.llm.words import Words, blocks
 
@@ -62,7 +63,7 @@ def align(notice: list[int], text: list[int], start: int) -> tuple[int, int, int
 def scan(docs: DataFrame, notices: dict[str, str], key: str = "doc_id", text: str = "text") -> DataFrame:
     """Notices in texts: (key, license, coverage, first_word, last_word), places counted in words from 0.
 
-    One row per notice found. Where notices overlap, the one with the most
+    One row per notice found; one with an entry in ``MARKS`` must show it. Where notices overlap, the one with the most
     matched words stays. Null and empty texts hold none; repeated rows
     return once each.
     """
@@ -75,12 +76,19 @@ def scan(docs: DataFrame, notices: dict[str, str], key: str = "doc_id", text: st
             index[int(keys[place])].append((k, place))
     known = np.array(sorted(index), np.uint64)
 
-    def best_spans(numbers: list[int], candidates: set[tuple[int, int]]) -> list[tuple[int, float, int, int]]:
+    def marked(k: int, numbers: list[int], first: int, last: int, wording: Callable[[int, int], str]) -> bool:
+        """Whether the text names the licence where notice ``k`` was found, changed words at its ends included."""
+        notice, mark = vocabulary.texts[k].tolist(), MARKS.get(names[k])
+        before, after = notice.index(numbers[first]), notice[::-1].index(numbers[last])
+        return mark is None or bool(mark.search(wording(max(0, first - before), min(len(numbers) - 1, last + after))))
+
+    def best_spans(numbers: list[int], candidates: set[tuple[int, int]],
+                   wording: Callable[[int, int], str]) -> list[tuple[int, float, int, int]]:
         found = []
         for k, start in candidates:
             notice = vocabulary.texts[k].tolist()
             matched, first, last = align(notice, numbers, start)
-            if matched >= MIN_COVERAGE * len(notice):
+            if matched >= MIN_COVERAGE * len(notice) and marked(k, numbers, first, last, wording):
                 found.append((matched, matched / len(notice), -first, k, last))
         chosen = []
         for matched, coverage, first, k, last in sorted(found, reverse=True):
@@ -90,7 +98,8 @@ def scan(docs: DataFrame, notices: dict[str, str], key: str = "doc_id", text: st
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            numbers, row, place = vocabulary.read(Words(block.column("text")))
+            words = Words(block.column("text"))
+            numbers, row, place = vocabulary.read(words)
             keys = shingle_keys(numbers, SHINGLE)
             hits = winnowed(keys)
             hits = hits[np.isin(keys[hits], known) & (row[hits] == row[hits + SHINGLE - 1])]
@@ -101,8 +110,13 @@ def scan(docs: DataFrame, notices: dict[str, str], key: str = "doc_id", text: st
             out = []
             for r, candidates in near.items():
                 first, last = np.searchsorted(row, [r, r + 1])
+
+                def wording(a: int, b: int) -> str:
+                    ids = words.ids[words.first[r] + place[first + a]:words.first[r] + place[first + b] + 1]
+                    return " ".join(plain_words(" ".join(words.distinct.take(pa.array(ids)).to_pylist())))
+
                 out += [(r, names[k], coverage, int(place[first + a]), int(place[first + b]))
-                        for k, coverage, a, b in best_spans(numbers[first:last].tolist(), candidates)]
+                        for k, coverage, a, b in best_spans(numbers[first:last].tolist(), candidates, wording)]
             columns = list(zip(*out)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [block.column("key").take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.string()),

@@ -1,5 +1,7 @@
 """Licence notices that a license scan looks for, by their SPDX names."""
 
+import re
+
 NOTICES = {
     "MIT": "Released under the MIT License.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -13,3 +15,28 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC0-1.0": "This work has been dedicated to the public domain under CC0 1.0 Universal.",
 }
+
+
+def numbered(name: str, version: str) -> str:
+    """``name`` with ``version`` as the first number after it, or right before it."""
+    return rf"{name}(?: (?!v?\d)\S+){{0,10}} v?{version}|v?{version} of (?:the )?{name}"
+
+
+def creative_commons(variant: str) -> str:
+    return rf"cc[ -]by{variant}(?: (?:licen[cs]e|version|v|international))* v?4(?:\.0)?"
+
+
+#: What tells a licence from others with like notices (its name, variant and version), in plain words.
+MARKS = {name: re.compile(rf"(?<!\S)(?:{mark})(?!\S)") for name, mark in {
+    "MIT": "mit",
+    "Apache-2.0": numbered("apache", r"2(?:\.0)?"),
+    "GPL-3.0": numbered(r"(?:gnu|the|under) general public licen[cs]e", r"3(?:\.0)?"),
+    "LGPL-3.0": numbered(r"(?:gnu )?lesser general public licen[cs]e", r"3(?:\.0)?"),
+    "AGPL-3.0": numbered(r"(?:gnu )?affero general public licen[cs]e", r"3(?:\.0)?"),
+    "MPL-2.0": numbered(r"mozilla public licen[cs]e", r"2(?:\.0)?"),
+    "BSD-3-Clause": r"(?:an?|the|new|revised|modified|3-clause) bsd(?:-style)?(?: 3-clause)? licen[cs]e",
+    "CC-BY-4.0": creative_commons(""),
+    "CC-BY-SA-4.0": creative_commons("[ -]sa"),
+    "CC-BY-NC-4.0": creative_commons("[ -]nc"),
+    "CC0-1.0": "cc0",
+}.items()}

@@ -62,3 +62,13 @@ def test_a_changed_notice_has_less_coverage(spark):
     text = "This work is now licensed under GNU General Public License, version 3."
     (row,) = scan(documents(spark, [text, *ODD]), NOTICES).collect()
     assert row.license == "GPL-3.0" and 0.8 <= row.coverage < 1
+
+
+def test_a_notice_of_another_licence_or_version_is_not_taken_for_a_known_one(spark):
+    others = ["This work is licensed under the GNU General Public License, version 2.", "Released under the Apache License.",
+              "Licensed under CC BY 3.0.", "Licensed under CC BY NC ND 4.0.", "Licensed under the Apache License, Version 1.1."]
+    same = {"This work is licensed under the GNU General Public License, version 3.0.": "GPL-3.0",
+            "This work is licensed under version 3 of the GNU General Public License.": "GPL-3.0",
+            "Licensed under the Apache License 2.0.": "Apache-2.0", "Released under the MIT Licence.": "MIT"}
+    found = scan(documents(spark, [*others, *same]), NOTICES).orderBy("doc_id").collect()
+    assert [(row.doc_id, row.license) for row in found] == list(enumerate(same.values(), len(others)))
