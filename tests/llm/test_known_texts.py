@@ -4,7 +4,7 @@ import numpy as np
 
 from careworks.llm.decontaminate import MIN_COVERAGE, MIN_TILE, SeedIndex, leaks, tiles, without_leaks
 from careworks.llm.license_scan import scan
-from careworks.llm.templates import NOTICES
+from careworks.llm.templates import GNU_HEADER, NOTICES, license_texts
 from careworks.llm.vocabulary import shingle_keys
 from tests.llm.rows import ODD, documents, sentence
 
@@ -72,3 +72,23 @@ def test_a_notice_of_another_licence_or_version_is_not_taken_for_a_known_one(spa
             "Licensed under the Apache License 2.0.": "Apache-2.0", "Released under the MIT Licence.": "MIT"}
     found = scan(documents(spark, [*others, *same]), NOTICES).orderBy("doc_id").collect()
     assert [(row.doc_id, row.license) for row in found] == list(enumerate(same.values(), len(others)))
+
+
+def test_headers_and_whole_texts_are_found(spark):
+    known = license_texts()
+    own = [text for text in known if not (text.license == "AGPL-3.0" and len(text.text) > 10_000)]
+    texts = [f"{sentence(1, 300)}\nCopyright (c) 2020 Some One\n{text.text}\n{sentence(2, 300)}" for text in own]
+    found = scan(documents(spark, [*texts, *ODD]), NOTICES, texts=known).orderBy("doc_id").collect()
+    assert [(row.license, row.coverage, row.first_word, row.last_word) for row in found] == [
+        (text.license, 1.0, 305, 304 + len(text.text.split())) for text in own]
+
+
+def test_changed_texts_are_found_and_those_of_other_licences_are_not(spark):
+    known = license_texts()
+    mit, gpl = (next(text.text for text in known if text.license == name) for name in ("MIT", "GPL-3.0"))
+    commented = "\n".join(f"// {line}" for line in mit.replace("AUTHORS OR COPYRIGHT HOLDERS", "X Y Z COMPANY").splitlines())
+    affero = gpl.replace("GENERAL PUBLIC LICENSE", "AFFERO GENERAL PUBLIC LICENSE").replace("29 June", "19 November")
+    older = GNU_HEADER.format(*["General Public License"] * 3).replace("version 3", "version 2")
+    found = scan(documents(spark, [commented, affero, older, f"{mit}\n\n{mit}"]), NOTICES, texts=known)
+    assert [(row.doc_id, row.license) for row in found.orderBy("doc_id").collect()] == [
+        (0, "MIT"), (1, "AGPL-3.0"), (3, "MIT"), (3, "MIT")]
