@@ -3,7 +3,7 @@
 Every window of ``WINDOW`` words stands for its exact word sequence. Its
 anchor is the smallest hash among its runs of ``ANCHOR`` words, so equal
 windows have equal anchors, and neighbouring windows mostly share one. The
-documents send one row per anchor, with a code for each window it stands
+documents send one row per anchor, with the hash of each window it stands
 for, and meet the other holders of that anchor there. Of windows that
 several texts of a block hold, only the earliest document's is sent: what a
 third of all documents quote is one row per block.
@@ -31,8 +31,6 @@ from careworks.llm.words import SPACE, Words, blocks, covered, mixed, rolling
 WINDOW, ANCHOR = 13, 5
 #: One document in so many is sampled for common anchors; rows there that make one common; most anchors listed (8 bytes each).
 SAMPLED, COMMON_ROWS, MAX_COMMON = 64, 100, 1_000_000
-#: Bytes that tell the windows of one anchor apart.
-CODE_BYTES = 5
 _WORD = re.compile(rf"[{SPACE}]*[^{SPACE}]+")
 
 
@@ -93,8 +91,8 @@ def send_windows(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Itera
         anchor = np.where(np.isin(anchor, common), mixed(windows), anchor)
         first, length = runs(row[sent], place[sent], anchor[sent])
         codes = pa.Array.from_buffers(pa.binary(), len(first), [
-            None, pa.py_buffer((CODE_BYTES * np.append(first, len(sent))).astype(np.int32)),
-            pa.py_buffer(windows[sent].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].tobytes())])
+            None, pa.py_buffer((8 * np.append(first, len(sent))).astype(np.int32)),
+            pa.py_buffer(windows[sent].astype("<u8").tobytes())])
         first = sent[first]
         yield packed(anchor[first], own[first], place[first], length, codes)
 
@@ -126,11 +124,10 @@ def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
     if rows.num_rows:
         length = rows.column("windows").to_numpy()
         row = np.repeat(np.arange(len(length)), length)
-        code = np.zeros((len(row), 8), np.uint8)
-        code[:, :CODE_BYTES] = np.frombuffer(b"".join(rows.column("codes").to_pylist()), np.uint8).reshape(-1, CODE_BYTES)
+        code = np.frombuffer(b"".join(rows.column("codes").to_pylist()), "<u8")
         key = rows.column("key").to_numpy()[row]
         place = rows.column("start").to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
-        window = mixed(rows.column("anchor").to_numpy().view(np.uint64)[row]) + code.view("<u8").ravel()
+        window = mixed(rows.column("anchor").to_numpy().view(np.uint64)[row]) + code
         order = np.lexsort((key, window))
         new = np.concatenate([[True], window[order][1:] != window[order][:-1]])
         earliest = np.empty(len(order), np.int64)

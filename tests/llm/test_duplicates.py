@@ -2,6 +2,7 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -86,6 +87,19 @@ def test_repeated_passages_equal_a_search_of_all_windows(spark, monkeypatch, see
         assert key in kept or len(out) == len(words)
 
 
+def test_windows_are_compared_by_their_whole_hashes(monkeypatch):
+    hashes = np.array([1, 1 + (1 << 40), 1 + (1 << 63), 1], np.uint64)
+    monkeypatch.setattr(repeated_passages.Words, "windows", lambda self, *_: (hashes[self.only], np.zeros(1, np.int64)))
+    monkeypatch.setattr(repeated_passages, "anchors", lambda hashes, starts: np.zeros(len(starts), np.uint64))
+    sent = []
+    for key in range(4):
+        monkeypatch.setattr(repeated_passages.Words, "only", [key], raising=False)
+        document = pa.RecordBatch.from_pydict({"key": [key], "text": [sentence(key, 13)]})
+        sent += repeated_passages.send_windows(iter([document]), np.zeros(0, np.uint64))
+    found = pa.Table.from_batches(repeated_passages.meet(iter(sent)))
+    assert found["key"].to_pylist() == [3]
+
+
 def test_odd_rows_keep_their_texts(spark):
     docs = documents(spark, ODD)
     digest = lambda df: sorted(sha256(repr(tuple(row)).encode()).hexdigest() for row in df.collect())
