@@ -81,8 +81,9 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has tree, message (unique in its tree), parent, role, text
     and score. A branch scores the sum of its messages' scores; ties go to the
     longer branch, then to the smaller leaf. Null roles and texts count as
-    empty, null scores as 0.
+    empty, null scores as 0. Messages with a null tree form one tree.
     """
+    messages = messages.withColumn("tree", F.struct("tree"))  # a struct around null equals itself in joins
     on_path = root_paths(messages).join(messages.select("tree", "message", "role", "text", "score"),
                                         ["tree", "message"])
     whole = on_path.groupBy("tree", "leaf").agg(
@@ -101,8 +102,9 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
                           pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
                 ["tree", "leaf", "formatted", "loss_spans"])
 
+    chosen = chosen.select("tree.tree", "leaf", "turns")
     kinds = dict(chosen.dtypes)
-    return chosen.select("tree", "leaf", "turns").mapInArrow(
+    return chosen.mapInArrow(
         write, f"tree {kinds['tree']}, leaf {kinds['leaf']}, formatted string, "
                "loss_spans array<struct<start: long, end: long>>")
 

@@ -88,3 +88,10 @@ def test_long_threads_with_repeated_turns(spark):
     rows = [(3, turn, "user", f"text {turn}") for turn in (*range(70), 69, None)]
     found = format_trees(threads(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string"))).first()
     assert [text for _, text in read_turns(found.formatted)] == ["text None", *(f"text {t}" for t in (*range(70), 69))]
+
+
+def test_a_conversation_without_an_id_is_kept(spark):
+    rows = [(None, 0, "user", "q"), (None, 1, "assistant", "a"), (1, 0, "user", "other")]  # made up
+    found = format_trees(threads(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")))
+    assert {row.tree: read_turns(row.formatted) for row in found.collect()} == {
+        None: [("user", "q"), ("assistant", "a")], 1: [("user", "other")]}
