@@ -23,12 +23,15 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from careworks.llm.scratch import named
 from careworks.llm.words import SPACE, Words, blocks, covered, mixed, rolling
 
 #: Words of the shortest passage that counts as repeated, and of its anchor.
-WINDOW, ANCHOR = 13, 5
+WINDOW, ANCHOR = 13, 3
 #: One document in so many is sampled for common anchors; rows there that make one common; most anchors listed (8 bytes each).
 SAMPLED, COMMON_ROWS, MAX_COMMON = 64, 100, 1_000_000
 _WORD = re.compile(rf"[{SPACE}]*[^{SPACE}]+")
@@ -154,18 +157,39 @@ def common_anchors(rows: DataFrame) -> np.ndarray:
 
 def repeated_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(key, start, windows): stretches of windows that also start in a document with a smaller key."""
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
+    rows = docs.select(named(docs, key).cast("long").alias("key"), named(docs, text).alias("text")).where("key is not null")
     common = docs.sparkSession.sparkContext.broadcast(common_anchors(rows))
     return (rows.mapInArrow(lambda batches: send_windows(batches, common.value), SENT)
             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(meet, "key long, start int, windows int"))
 
 
+@F.arrow_udf(BinaryType())
+def compressed(texts: pa.Array) -> pa.Array:
+    """Each text as zstd, which takes about two thirds of the room that Spark's own compression leaves it."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([None if text is None else pack(text) for text in texts.cast(pa.large_binary()).to_pylist()],
+                    pa.binary())
+
+
 def with_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """The rows of ``docs`` as a struct ``row``, with ``repeats``: a list of stretches, or null."""
+    """The rows of ``docs`` with ``repeats``, a list of stretches or null.
+
+    ``rest`` holds all columns but the text, and ``packed`` the compressed text.
+    """
     found = (repeated_windows(docs, key, text).groupBy("key")
              .agg(F.collect_list(F.struct("start", "windows")).alias("repeats")))
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("own_key"))
-    return rows.join(found, rows["own_key"] == found["key"], "left").select("row", "repeats")
+    rest = [named(docs, c) for c in docs.columns if c != text]
+    rows = docs.select(F.struct(*rest).alias("rest"), compressed(named(docs, text)).alias("packed"),
+                       named(docs, key).cast("long").alias("own_key"))
+    return rows.join(found, rows["own_key"] == found["key"], "left").select("rest", "packed", "repeats")
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes | None], list]]:
+    """(rest, texts, repeats) of a few megabytes of compressed texts at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for block in blocks(batches, "packed"):
+        texts = [None if packed is None else unpack(packed) for packed in block.column("packed").to_pylist()]
+        yield block.column("rest"), texts, block.column("repeats").to_pylist()
 
 
 def repeated_places(repeats: list[dict] | None, n_words: int) -> np.ndarray:
@@ -195,17 +219,17 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     searched, and rows that share one lose the places found in any of them.
     """
     rows = with_repeats(docs, key, text)
+    fields = rows.schema["rest"].dataType.fields
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, repeats = batch.column("row"), batch.column("repeats").to_pylist()
-            left = [None if t is None else cut(t, r) for t, r in zip(row.field(text).to_pylist(), repeats)]
+        for rest, texts, repeats in unpacked(batches):
+            left = [None if t is None else cut(t.decode(), r) for t, r in zip(texts, repeats)]
             stays = [not r or bool(t) for t, r in zip(left, repeats)]
-            columns = [pa.array(left, pa.string()) if f.name == text else row.field(f.name) for f in row.type]
-            changed = pa.StructArray.from_arrays(columns, [f.name for f in row.type])
-            yield pa.RecordBatch.from_arrays([changed], ["row"]).filter(pa.array(stays, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([rest, pa.array(left, pa.string())],
+                                             ["rest", "text"]).filter(pa.array(stays, pa.bool_()))
 
-    return rows.mapInArrow(apply, f"row {rows.schema['row'].dataType.simpleString()}").select("row.*")
+    left = rows.mapInArrow(apply, StructType([StructField("rest", StructType(fields)), StructField("text", StringType())]))
+    return left.select(*(F.col("text").alias(c) if c == text else F.col("rest")[c].alias(c) for c in docs.columns))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,17 +237,16 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for rest, texts, repeats in unpacked(batches):
             out = []
-            for text, repeats in zip(batch.column("row").field("text").to_pylist(),
-                                     batch.column("repeats").to_pylist()):
-                words = (text or "").encode().split()
-                gone = repeated_places(repeats, len(words)) if repeats else None
+            for text, found in zip(texts, repeats):
+                words = (text or b"").split()
+                gone = repeated_places(found, len(words)) if found else None
                 kept = words if gone is None else [word for word, g in zip(words, gone.tolist()) if not g]
                 out.append((len(words), len(words) - len(kept), sha256(b" ".join(kept)).hexdigest()))
-            n_words, n_removed, digests = zip(*out) if out else ([], [], [])
+            n_words, n_removed, digests = zip(*out)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row").field("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
+                [rest.field("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
                  pa.array(digests, pa.string())], ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
     return with_repeats(docs, "doc_id", "text").mapInArrow(

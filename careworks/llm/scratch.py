@@ -1,8 +1,8 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and columns by their exact names."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from careworks.session import work_dir
 
@@ -17,3 +17,8 @@ def stored(df: DataFrame) -> DataFrame:
     path = work_dir(spark, "llm") + "/table"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def named(df: DataFrame, column: str) -> Column:
+    """The column of exactly this name, dots and backticks included."""
+    return df["`" + column.replace("`", "``") + "`"]
