@@ -74,20 +74,25 @@ def after_mark(mark_time: dt.datetime, mark_sequence: int, ts: str = TS, seq: st
     return (F.col(ts) > t) | ((F.col(ts) == t) & (F.col(seq) > F.lit(mark_sequence)))
 
 
-def rows_after_mark(source: DataFrame, target: DataFrame, ts: str = TS, seq: str = SEQ) -> DataFrame:
-    """Source rows after the target's mark.
+def rows_after(source: DataFrame, mark_time: dt.datetime, mark_sequence: int, ts: str = TS,
+               seq: str = SEQ) -> DataFrame:
+    """Source rows after a mark.
 
     When the source is partitioned by load date, the mark's date also
     bounds that column, so only partitions from the mark's day on are
     listed and read.
     """
-    mark_time, mark_sequence = high_water_mark(target, ts, seq)
     condition = after_mark(mark_time, mark_sequence, ts, seq)
     if LOAD_DATE in source.columns:
         condition = condition & (F.col(LOAD_DATE) >= F.lit(mark_time.date().isoformat()).cast("date"))
     return source.filter(condition)
 
 
+def rows_after_mark(source: DataFrame, target: DataFrame, ts: str = TS, seq: str = SEQ) -> DataFrame:
+    """Source rows after the target's own high-water mark."""
+    return rows_after(source, *high_water_mark(target, ts, seq), ts, seq)
+
+
 def upsert(target: DataFrame, delta: DataFrame, keys: list[str] | str) -> DataFrame:
     """Replace target rows whose key appears in ``delta``, add the rest; delete nothing.
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careworks.functions.cleanse import clean_string, null_if_blank, whole_number
-from careworks.operators.changes import LOAD_DATE, SEQ, latest_per_key, rows_after_mark, upsert
+from careworks.operators.changes import (DEFAULT_MARK_SEQUENCE, EMPTY_MARK_TIME, LOAD_DATE, SEQ, high_water_mark,
+                                         latest_per_key, rows_after, rows_after_mark, upsert)
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,9 @@ def cleanse(entity: Entity, rows: DataFrame, as_of: dt.datetime | str) -> DataFr
 
 # Source system of rows that were loaded from landing extracts.
 LANDING_SOURCE = "LANDING_FILE"
+# Metadata of the staged sequence column: how far the feed and the landing loads were staged.
+# It is stored in the table itself, so a run that stops half-way leaves no mark ahead of its rows.
+STAGED_UP_TO = "staged_up_to"
 
 
 def stage(entity: Entity, bronze: DataFrame, as_of: dt.datetime | str,
@@ -96,18 +100,43 @@ def stage(entity: Entity, bronze: DataFrame, as_of: dt.datetime | str,
     key replace the matching staged rows.
 
     ``landed`` holds rows loaded from landing extracts. The feed and the
-    landing area move on at different times, so each has a mark of its own:
-    a landing load does not hide feed rows that arrive after it. Landing
-    loads number their rows on, so their mark is the sequence alone.
+    landing area move on at different times, so each has a mark of its own,
+    kept with the staged table: neither hides rows of the other, and a row
+    that was replaced by one of the other does not come back. Landing loads
+    number their rows on, so their mark is the sequence alone.
     """
+    if landed is None:
+        delta = bronze if target is None else rows_after_mark(bronze, target)
+        return _merged(entity, delta, as_of, target)
     if target is None:
-        delta = bronze if landed is None else bronze.unionByName(landed, allowMissingColumns=True)
+        feed, mark = bronze, (EMPTY_MARK_TIME, DEFAULT_MARK_SEQUENCE)
+        landed_up_to = -1
     else:
-        from_landing = F.col("source_system").eqNullSafe(F.lit(LANDING_SOURCE))
-        delta = rows_after_mark(bronze, target if landed is None else target.where(~from_landing))
-        if landed is not None:
-            staged = target.where(from_landing).agg(F.max(SEQ)).first()[0]
-            delta = delta.unionByName(landed.where(F.col(SEQ) > F.lit(staged if staged is not None else -1)),
-                                      allowMissingColumns=True)
+        known = target.schema[SEQ].metadata.get(STAGED_UP_TO)
+        if known:
+            mark = dt.datetime.fromisoformat(known["time"]), known["sequence"]
+        else:
+            mark = high_water_mark(target)
+        feed, landed_up_to = rows_after(bronze, *mark), known["landed"] if known else -1
+    new = landed.where(F.col(SEQ) > F.lit(landed_up_to))
+    time, sequence = max(mark, high_water_mark(feed))
+    last = landed.agg(F.max(SEQ)).first()[0]
+    marks = {"time": time.isoformat(), "sequence": sequence, "landed": landed_up_to if last is None else last}
+    staged = _merged(entity, feed.unionByName(new, allowMissingColumns=True), as_of, target)
+    return staged.withMetadata(SEQ, {STAGED_UP_TO: marks})
+
+
+def _merged(entity: Entity, delta: DataFrame, as_of: dt.datetime | str, target: DataFrame | None) -> DataFrame:
     newest = cleanse(entity, latest_per_key(delta.drop(LOAD_DATE), entity.key), as_of)
     return newest if target is None else upsert(target, newest, entity.key)
+
+
+def stage_arrivals(entity: Entity, rows: DataFrame, as_of: dt.datetime | str, target: DataFrame | None) -> DataFrame:
+    """Stage rows that each arrive once, in any order and any portions.
+
+    The newest row per key wins, whether it is already staged or has just
+    arrived, so how rows are cut into portions changes nothing. No mark is
+    needed: a row at or before the newest load time may still be new.
+    """
+    arrived = cleanse(entity, latest_per_key(rows.drop(LOAD_DATE), entity.key), as_of)
+    return arrived if target is None else latest_per_key(target.unionByName(arrived), entity.key)

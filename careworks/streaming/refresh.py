@@ -1,7 +1,8 @@
 """Keep a staged table and its history current from a streamed feed.
 
-Each micro-batch is one incremental staging run (high-water mark, newest
-row per key, upsert) followed by one history run. Outputs are named after
+Each micro-batch is one staging run (newest row per key among what arrived
+and what is staged) followed by one history run. How the rows are cut into
+micro-batches changes nothing in staging. Outputs are named after
 the batch id and a committed batch is skipped, so a micro-batch repeated
 after a failure leaves the tables unchanged. Every batch reads the previous
 batch's stored tables, so lineage never grows across batches.
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careworks.operators.history import scd2_apply
-from careworks.plans.staging import Entity, stage
+from careworks.plans.staging import Entity, stage_arrivals
 from careworks.sources.store import TableStore
 from careworks.streaming.ingest import file_or_folder
 
@@ -38,7 +39,7 @@ def apply_batch(store: TableStore, entity: Entity, batch: DataFrame, batch_id: i
     rows = batch.where(F.col("ingestion_timestamp").isNotNull())
     if version not in store.versions(staged_name):
         target = _before(store, staged_name, version)
-        store.write(stage(entity, rows, batch_time, target), staged_name, version=version)
+        store.write(stage_arrivals(entity, rows, batch_time, target), staged_name, version=version)
     if keep_history and version not in store.versions(history_name):
         history = _before(store, history_name, version)
         staged = store.read(staged_name, version)

@@ -8,14 +8,14 @@ import pytest
 from careworks.plans.facts import fact_billing_one_policy
 from careworks.plans.pipeline import refresh
 from careworks.plans.dimensions import dim_date
-from careworks.plans.staging import BILLING, stage
+from careworks.plans.snapshots import HISTORY_ENTITIES
+from careworks.plans.staging import BILLING, ENTITIES, LAB_RESULT, LANDING_SOURCE, VISIT, stage
 from careworks.session import work_dir
 from careworks.sources import schemas
 from careworks.sources.landing import LandingLoader, parse_diagnosis_files, parse_lab_files
 from careworks.sources.store import TableStore
 from careworks.streaming.ingest import ingest_to_bronze
 from careworks.streaming.refresh import apply_batch
-from careworks.plans.staging import VISIT
 from tests.rows import d, frame, money, ts
 
 LOAD = ts("2025-12-28 10:00:00")
@@ -54,6 +54,42 @@ def test_three_refreshes_over_growing_feeds(spark):
         assert staged == {f"L{k}" for k in range(l)} | {f"X{k + 1}" for k in range(f)} - ({"X2"} if f == 1 else set()), run
 
 
+def test_rows_replaced_between_feed_and_landing_do_not_return(spark):
+    """A landing row replaces a feed row, then a feed row replaces the landing row; later runs change nothing."""
+    base = work_dir(spark, "test-replaced-rows")
+    store = TableStore(spark, base)
+
+    def feed_row(day, value):
+        return {"lab_id": "X1", "test_name": value, "ingestion_timestamp": LOAD + dt.timedelta(days=day), "sequence": 1}
+
+    feed, landed = [feed_row(0, "FEED 1")], []
+    for run, expected in enumerate(["FEED 1", "FILE 1", "FILE 1", "FEED 2", "FEED 2", "FEED 2", "FILE 2", "FILE 2"]):
+        if run in (1, 6):
+            landed.append({"lab_id": "X1", "test_name": f"FILE {len(landed) + 1}", "source_system": LANDING_SOURCE,
+                           "ingestion_timestamp": LOAD + dt.timedelta(days=run), "sequence": run})
+        if run == 3:
+            feed.append(feed_row(run, "FEED 2"))
+        target = store.read("stg_lab_result") if run else None
+        files = frame(spark, schemas.TABLES["lab_feed"], landed) if run else None
+        store.write(stage(LAB_RESULT, frame(spark, schemas.TABLES["lab_feed"], feed), LOAD, target, files), "stg_lab_result")
+        assert [r.test_name for r in store.read("stg_lab_result").collect()] == [expected], run
+
+
+@pytest.mark.parametrize("name", HISTORY_ENTITIES)
+def test_streams_do_not_depend_on_how_batches_are_cut(spark, name):
+    """Rows of one load time with equal and missing sequences, some of them older than what came before."""
+    entity = ENTITIES[name]
+    schema = schemas.TABLES[entity.feed]
+    rows = [{entity.key: key, "ingestion_timestamp": LOAD + dt.timedelta(hours=hour), "sequence": sequence}
+            for key, hour, sequence in [("A", 1, 5), ("B", 1, 5), ("C", 1, None), ("D", 1, None), ("A", 1, 4), ("B", 1, 6),
+                                        ("C", 0, 9)]]
+    store = TableStore(spark, work_dir(spark, "test-cuts"))
+    for k, (start, end) in enumerate([(0, 1), (1, 3), (3, 7)]):
+        apply_batch(store, entity, frame(spark, schema, rows[start:end]), k, LOAD)
+    whole = stage(entity, frame(spark, schema, rows), LOAD)
+    assert sorted(map(repr, store.read(f"stg_{name}").collect())) == sorted(map(repr, whole.collect()))
+
+
 def test_a_load_time_in_two_micro_batches(spark):
     store = TableStore(spark, work_dir(spark, "test-two-batches"))
     for k in (1, 2):
