@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -42,8 +42,9 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
     A single word is a shingle of its own; without words a set is empty.
     """
-    words = Words(pc.ascii_lower(texts.cast(pa.large_string())))
-    hashes = words.hashes()
+    words = Words(texts)
+    distinct = words.distinct.cast(pa.large_binary()).to_pylist()
+    hashes = np.array([xxhash.xxh64_intdigest(word.lower()) for word in distinct], np.uint64)[words.ids]
     pairs = mixed(hashes[:-1] * STEP + hashes[1:]) if len(hashes) else hashes
     out = []
     for start, end in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
