@@ -52,32 +52,50 @@ def tiles(item: list[int], text: list[int], least: int = MIN_TILE) -> list[tuple
     """
     free_item, free_text, found = [True] * len(item), [number >= 0 for number in text], []
 
-    def common(own: int, start: int) -> int:
-        size = 0
-        while (own + size < len(item) and start + size < len(text) and free_item[own + size]
-               and free_text[start + size] and item[own + size] == text[start + size]):
+    def run_length(own: int, start: int) -> int:
+        size, most = 0, min(len(item) - own, len(text) - start)
+        while (size < most and free_item[own + size] and free_text[start + size]
+               and item[own + size] == text[start + size]):
             size += 1
         return size
 
+    def whole_runs(at: dict[int, list[int]]) -> Iterator[tuple[int, int, int]]:
+        """Common runs as (-length, start in item, start in text), each from its first word only."""
+        last_start, last, begin = -1, None, {}
+        for start, value in window_hashes(text, free_text, length):
+            if value in at:
+                last = last if last_start == start - 1 else None
+                if (last, value) not in begin:
+                    before = set(at.get(last, ()))
+                    begin[last, value] = [own for own in at[value] if own - 1 not in before]
+                yield from ((-run_length(own, start), own, start) for own in begin[last, value])
+            last_start, last = start, value
+
+    def free_runs(own: int, start: int, size: int) -> Iterator[tuple[int, int, int]]:
+        """What earlier tiles have left of a common run."""
+        begin = 0
+        for k in range(size + 1):
+            if k == size or not (free_item[own + k] and free_text[start + k]):
+                if k - begin >= length:
+                    yield begin - k, own + begin, start + begin
+                begin = k + 1
+
     length = max(least, len(item))
     while True:
         at = defaultdict(list)
         for start, value in window_hashes(item, free_item, length):
             at[value].append(start)
-        matches = [(-common(own, start), own, start)
-                   for start, value in (window_hashes(text, free_text, length) if at else ())
-                   for own in at.get(value, ())]
+        matches = [run for run in (whole_runs(at) if at else ()) if -run[0] >= length]
         heapify(matches)
         while matches:
-            size, own, start = heappop(matches)
-            left = common(own, start)
-            if left < length:
-                continue
-            if left < -size:
-                heappush(matches, (-left, own, start))
+            size, own, start = longest = heappop(matches)
+            left = list(free_runs(own, start, -size))
+            if left != [longest]:
+                for run in left:
+                    heappush(matches, run)
                 continue
-            free_item[own:own + left] = free_text[start:start + left] = [False] * left
-            found.append((own, start, left))
+            free_item[own:own - size] = free_text[start:start - size] = [False] * -size
+            found.append((own, start, -size))
         if length == least:
             return found
         length = max(least, length // 2)

@@ -148,7 +148,13 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near-duplicates of a smaller ID; rows with a null ID stay."""
-    copies = (near_duplicates(docs, key, text).where(F.col(key) != F.col("component_id"))
-              .select(F.col(key).alias("copy")).distinct())
-    return docs.join(copies, docs[key] == copies["copy"], "left_anti")
+    """One document of each group of near-duplicates: the one with the smallest ID.
+
+    Of rows that share that ID one stays, and of a group without any ID one row.
+    """
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    own_key = F.col("row")[key]
+    place = F.struct(own_key.isNull().alias("unnamed"), own_key.alias("key"), "number")  # rows without an ID last
+    grouped = near_duplicates(rows.select(place.alias("place"), F.col("row")[text].alias("text")), "place", "text")
+    kept = grouped.where("place = component_id").select("place.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructType
 
 from careworks.llm.surface import character_classes, counts
 from careworks.llm.words import Words, blocks
@@ -36,7 +37,7 @@ MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 MAX_CLASS_DISTANCE, MIN_WORDS_CLASSES = 0.3, 50
 MAX_WORD_DISTANCE, MIN_WORDS_COMMON = 0.28, 200
 
-COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def histograms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -115,9 +116,11 @@ def judge(docs: DataFrame, references: dict[str, np.ndarray], carry: list[str],
                 [*carry, *n, "base_failed", "kept", "class_distance", "word_distance"])
 
     rows = docs.select(*carry, F.col(text).alias("judged_text"))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(verdicts, f"{kept}, {COUNTS}, base_failed boolean, kept boolean, "
-                                     "class_distance double, word_distance double")
+    schema = StructType(rows.schema.fields[:-1])
+    for name in COUNTS:
+        schema.add(name, LongType())
+    schema.add("base_failed", BooleanType()).add("kept", BooleanType())
+    return rows.mapInArrow(verdicts, schema.add("class_distance", DoubleType()).add("word_distance", DoubleType()))
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

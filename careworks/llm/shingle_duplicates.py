@@ -170,7 +170,8 @@ def verified_links(printed: DataFrame, candidates: DataFrame) -> DataFrame:
     """(a, b): links between full sets that connect all sets of ``MIN_PERCENT`` or more in a candidate cluster."""
     member = candidates.select(F.col("node").alias("code"), F.col("root").alias("cluster")).unionByName(
         candidates.select(F.col("root").alias("code"), F.col("root").alias("cluster")).distinct())
-    texts = stored(printed.where("packed is not null").select("code", "n_shingles", "packed").join(member, "code"))
+    packed = printed.where("packed is not null").select("code", "n_shingles", "packed")
+    texts = stored(packed.hint("merge").join(member, "code"))  # both sides grow with the documents
     n_blocks = texts.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n"))
     block = F.pmod(F.xxhash64("code"), F.col("n")).cast("int")
     dealt = (texts.join(n_blocks, "cluster").withColumn("block", block)

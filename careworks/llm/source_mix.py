@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from careworks.llm.scratch import stored
+from careworks.llm.scratch import named, stored
 from careworks.llm.words import WORD
 
 #: How often a document may be taken at most.
@@ -103,9 +103,12 @@ def document_source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source") -> DataFrame:
-    """The documents of the mix with a ``copy`` number; one taken three times has three rows."""
+    """The documents of the mix with a ``copy`` number; one taken three times has three rows.
+
+    A column ``copy`` that the documents already have is replaced.
+    """
     plan = (plan_mix(docs, even_weights(docs, source), key=key, source=source).where("copies > 0")
             .select(F.col(key).alias("taken_key"), F.col("source").alias("taken_source"), "copies"))
     same = docs[key].eqNullSafe(plan["taken_key"]) & docs[source].eqNullSafe(plan["taken_source"])
-    return docs.join(plan, same).select(*(docs[c] for c in docs.columns),
-                                        F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return docs.join(plan, same).select(*(named(docs, c) for c in docs.columns if c != "copy"),
+                                        F.explode(F.sequence(F.lit(1), plan["copies"].cast("int"))).alias("copy"))

@@ -22,6 +22,37 @@ def test_a_run_that_a_longer_tile_cuts_short_keeps_its_free_words():
     assert tiles(item, text) == [(0, 5, 7), (7, 0, 5)]
 
 
+def plain_tiles(item, text, least):
+    """The longest common run of free words is taken again and again, every pair of starts being tried."""
+    free_item, free_text, found = [True] * len(item), [True] * len(text), []
+
+    def run(i, j):
+        size = 0
+        while (i + size < len(item) and j + size < len(text) and free_item[i + size] and free_text[j + size]
+               and item[i + size] == text[j + size]):
+            size += 1
+        return size
+
+    while True:
+        size, i, j = min((-run(i, j), i, j) for i in range(len(item)) for j in range(len(text)))
+        if -size < least:
+            return found
+        free_item[i:i - size] = free_text[j:j - size] = [False] * -size
+        found.append((i, j, -size))
+
+
+def test_tiles_equal_a_search_of_all_runs():
+    draw = random.Random(4)
+    for _ in range(60):
+        item, text = (draw.choices(range(draw.choice([1, 2, 6])), k=draw.randint(1, 40)) for _ in range(2))
+        assert tiles(item, text, 2) == plain_tiles(item, text, 2)
+
+
+def test_very_long_repetitive_texts_are_tiled():
+    item = [1] * 450 + [2, 3]
+    assert tiles(item, [1] * 60_000) == [(0, 0, 450)]
+
+
 def test_no_item_that_tiles_cover_is_left_out():
     draw = random.Random(4)
     for _ in range(60):
