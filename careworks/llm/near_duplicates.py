@@ -147,14 +147,17 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
-def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", as_read: bool = False) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest ID.
 
-    Of rows that share that ID one stays, and of a group without any ID one row.
+    Of rows that share that ID one stays, and of a group without any ID one
+    row. Rows are told apart by their place in a file: ``as_read`` says that
+    ``docs`` is a table just as it was read from files; otherwise it is written first.
     """
-    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
-    own_key = F.col("row")[key]
-    place = F.struct(own_key.isNull().alias("unnamed"), own_key.alias("key"), "number")  # rows without an ID last
-    grouped = near_duplicates(rows.select(place.alias("place"), F.col("row")[text].alias("text")), "place", "text")
-    kept = grouped.where("place = component_id").select("place.number")
-    return rows.join(kept, "number", "left_semi").select("row.*")
+    docs = docs if as_read else stored(docs)
+    own_key = docs[key]
+    places = [F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("line")]
+    place = F.struct(own_key.isNull().alias("unnamed"), own_key.alias("key"), *places)  # rows without an ID last
+    grouped = near_duplicates(docs.select(place.alias("place"), docs[text].alias("text")), "place", "text")
+    kept = grouped.where("place = component_id").select("place.file", "place.line")
+    return docs.select(F.struct("*").alias("row"), *places).join(kept, ["file", "line"], "left_semi").select("row.*")

@@ -24,7 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest ID, of each group of near-duplicates."""
-    return one_per_group(docs)
+    return one_per_group(docs, as_read=True)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +54,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    # Each stage gets a table as it was read from files.
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
