@@ -19,10 +19,10 @@ from careworks import AS_OF
 from careworks.functions.cleanse import clean_severity, standardize_billing_status
 from careworks.functions.masks import ANALYST, DOCTOR, Principal
 from careworks.operators.history import state_at, version_timeline
-from careworks.plans import checks, journeys, marts, security
+from careworks.plans import checks, claims, journeys, marts, population, security
 from careworks.plans.pipeline import checked_refresh as refresh_with_checks, refresh
 from careworks.plans.prediction import learn_returns, score_returns, visit_features
-from careworks.plans.snapshots import HISTORY_ENTITIES
+from careworks.plans.snapshots import HISTORY_ENTITIES, add_to_source_history
 from careworks.plans.staging import BILLING, ENTITIES, VISIT, stage
 from careworks.plans.warehouse import Warehouse
 from careworks.session import work_dir
@@ -30,6 +30,7 @@ from careworks.sources.feeds import read_table, table_path
 from careworks.sources.landing import LandingLoader, landing_file_listing as route_landing_files, parse_lab_files, route
 from careworks.sources.schemas import TABLES, VISIT as VISIT_SCHEMA
 from careworks.sources.store import TableStore
+from careworks.streaming.follow_ups import missed_follow_ups as follow_up_alerts
 from careworks.streaming.ingest import ingest_to_bronze
 from careworks.streaming.refresh import refresh_from_stream
 
@@ -37,6 +38,10 @@ from careworks.streaming.refresh import refresh_from_stream
 STATE_TIME = "2025-06-30 12:00:00"
 # Cut-off of the first run of the two-run billing staging example.
 FIRST_RUN_TIME = "2025-07-01 00:00:00"
+# Load times that part the feeds into the portions which ``source_time_history`` takes, newest loads in the middle.
+PORTIONS = ("2024-01-03", "2025-03-01")
+# Column of each history entity that tells its status; patients have none.
+STATUS_COLUMNS = {"visit": "visit_status", "billing": "billing_status", "medication": "status", "insurance": "status"}
 # Readmission prediction learns from visits before the first date and scores those from the second on.
 LEARN_BEFORE, SCORE_FROM = "2025-06-01", "2025-07-01"
 
@@ -624,7 +629,7 @@ def stream_refresh_feeds(spark: SparkSession, root: str) -> DataFrame:
         feed, schema = table_path(root, entity.feed), TABLES[entity.feed]
         bronze = ingest_to_bronze(spark, feed, schema, f"{base}/bronze_{name}", f"{base}/_bronze_{name}")
         staged = refresh_from_stream(spark, feed, schema, entity, store, f"{base}/_staging_{name}")
-        status = {"visit": "visit_status", "billing": "billing_status", "patient": None}.get(name, "status")
+        status = STATUS_COLUMNS.get(name)
         counts = bronze.groupBy(entity.key).agg(F.count("*").alias("bronze_rows"))
         found.append(staged.join(counts, entity.key).select(
             F.lit(name.upper()).alias("feed"), F.col(entity.key).alias("record_id"), "patient_id" if name != "patient"
@@ -639,6 +644,56 @@ def claim_settlement_time(spark, root, store=None):
     return journeys.claim_settlement_time(_wh(spark, root, store).history("billing"))
 
 
+@published
+def billing_policy_in_force(spark, root, store=None):
+    """Each bill version with the policy that covered its billing date, as known when the version was loaded."""
+    wh = _wh(spark, root, store)
+    return claims.billing_policy_in_force(wh.history("billing"), wh.history("insurance"))
+
+
+@published
+def receivables_aging(spark, root, store=None):
+    """Outstanding bills at each month's end by age, as the books stood then."""
+    return claims.receivables_aging(_wh(spark, root, store).history("billing"))
+
+
+@published
+def medication_coverage(spark, root, store=None):
+    """Share of days per patient that an active medication covers, and the longest gap."""
+    return population.medication_coverage(_wh(spark, root, store).history("medication"))
+
+
+@published
+def diagnosis_pairs(spark, root, store=None):
+    """Diagnosis categories that occur in the same patients, and how much more often than by chance."""
+    return population.diagnosis_pairs(_wh(spark, root, store).stg("diagnosis"))
+
+
+def source_time_history(spark: SparkSession, root: str) -> DataFrame:
+    """Five histories by time of change at the source, built from loads that arrive out of order."""
+    tables, found = TableStore(spark, work_dir(spark, "source_time_history")), []
+    first, last = (F.lit(time).cast("timestamp_ntz") for time in PORTIONS)
+    loaded = F.col("ingestion_timestamp")
+    for name in HISTORY_ENTITIES:
+        entity, table = ENTITIES[name], f"{name}_source_history"
+        feed = read_table(spark, root, entity.feed)
+        for portion in (loaded < first, loaded >= last, (loaded >= first) & (loaded < last)):
+            history = tables.read(table) if tables.exists(table) else None
+            tables.write(add_to_source_history(entity, history, feed.where(portion), AS_OF), table)
+        status = F.col(STATUS_COLUMNS[name]) if name in STATUS_COLUMNS else F.lit(None).cast("string")
+        found.append(tables.read(table).select(
+            F.lit(name.upper()).alias("feed"), F.col(entity.key).alias("record_id"), "valid_from", "valid_to",
+            F.col("patient_id"), status.alias("status"), "ingestion_timestamp", "arrived_late"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def missed_follow_ups(spark: SparkSession, root: str) -> DataFrame:
+    """Abnormal lab results that no completed visit followed within 7 days, from the streamed lab and visit feeds."""
+    base = work_dir(spark, "missed_follow_ups")
+    return follow_up_alerts(spark, table_path(root, "lab_feed"), table_path(root, "visit_feed"),
+                            TableStore(spark, f"{base}/tables"), f"{base}/_checkpoint", AS_OF)
+
+
 @published
 def patient_timeline(spark, root, store=None):
     """Each patient's visits, diagnoses, medications, lab results and bills in time order."""

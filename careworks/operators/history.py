@@ -81,6 +81,36 @@ def scd2_apply(history: DataFrame | None, staged: DataFrame, key: str, ts: str =
     return closed.unionByName(open_after).unionByName(newer)
 
 
+def insert_versions(history: DataFrame | None, arrivals: DataFrame, key: str, changed_at: str, ts: str = TS,
+                    seq: str = SEQ) -> DataFrame:
+    """Add arrivals to a history that is kept by time of change at the source, ``changed_at``.
+
+    A row that arrives late splits the version that it falls into: the stored
+    version ends where it begins, and it ends where the next one begins. Of
+    several rows for one key and time of change, the newest load counts. Rows
+    may thus come in any order and any portions, or twice, and give the same
+    history. ``arrived_late`` marks versions loaded after a later one.
+
+    Only keys that arrivals touch are worked out again; all other versions pass
+    through as they are. Rows without key, time of change or load time are
+    left out.
+    """
+    new = arrivals.where(F.col(key).isNotNull() & F.col(changed_at).isNotNull() & F.col(ts).isNotNull())
+    added = ["valid_from", "valid_to", "arrived_late"]
+    untouched = None
+    if history is not None:
+        keys = new.select(key).distinct()
+        untouched = history.join(keys, key, "left_anti")
+        new = history.join(keys, key, "left_semi").drop(*added).unionByName(new)
+    versions = latest_per_key(new, [key, changed_at], ts, seq)
+    in_order = Window.partitionBy(key).orderBy(changed_at)
+    later = in_order.rowsBetween(1, Window.unboundedFollowing)
+    versions = versions.withColumns({
+        "valid_from": F.col(changed_at), "valid_to": F.lead(changed_at).over(in_order),
+        "arrived_late": F.coalesce(F.min(ts).over(later) < F.col(ts), F.lit(False))})
+    return versions if untouched is None else untouched.select(*versions.columns).unionByName(versions)
+
+
 def _ntz(t: dt.datetime | str) -> Column:
     text = t.isoformat(sep=" ") if isinstance(t, dt.datetime) else t
     return F.lit(text).cast("timestamp_ntz")

@@ -684,6 +684,74 @@ POLICY_COVERAGE_GAPS_SQL = _with(*_BILLING_BASE,
     "FROM judged WHERE coalesce(covered, 0) = 0")
 
 # Jobs whose result these statements state, by job name.
+BILLING_POLICY_IN_FORCE_SQL = _with(_history_cte("billing"), _history_cte("insurance")) + (
+    "SELECT b.billing_id, b.valid_from, b.valid_to, b.patient_id, b.billing_date, b.billing_status, b.amount, "
+    "p.insurance_id, p.valid_from AS policy_valid_from, p.plan_name, p.coverage_amount "
+    "FROM billing_snapshot b LEFT JOIN insurance_snapshot p ON b.patient_id = p.patient_id "
+    "AND p.valid_from <= b.valid_from AND (p.valid_to IS NULL OR p.valid_to > b.valid_from) "
+    "AND b.billing_date BETWEEN p.effective_date AND p.expiration_date "
+    "QUALIFY row_number() OVER (PARTITION BY b.billing_id, b.valid_from ORDER BY "
+    "coalesce(p.insurance_number = b.insurance_number, false) DESC, p.effective_date DESC, p.insurance_id) = 1")
+
+RECEIVABLES_AGING_SQL = _with(_history_cte("billing")) + (
+    "SELECT month_end, CASE WHEN billing_date IS NULL THEN 'UNDATED' WHEN billing_date > month_end THEN 'FUTURE' "
+    "WHEN month_end - billing_date <= 30 THEN '0-30' WHEN month_end - billing_date <= 60 THEN '31-60' "
+    "WHEN month_end - billing_date <= 90 THEN '61-90' ELSE 'OVER_90' END AS age_group, count(*) AS outstanding_bills, "
+    "sum(coalesce(amount, 0)) AS outstanding_amount FROM billing_snapshot JOIN ("
+    "SELECT CAST(last_day(m) AS DATE) AS month_end, m + INTERVAL 1 MONTH AS t "
+    "FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH) r(m)) "
+    "ON valid_from < t AND (valid_to IS NULL OR valid_to >= t) "
+    "WHERE billing_status IN ('PENDING', 'SUBMITTED') GROUP BY ALL")
+
+# Counts day by day.
+MEDICATION_COVERAGE_SQL = _with(_history_cte("medication")) + (
+    ", version AS (SELECT *, row_number() OVER (PARTITION BY medication_id ORDER BY valid_from) = 1 AS is_first "
+    "FROM medication_snapshot), stretch AS (SELECT patient_id, CASE WHEN is_first THEN start_date ELSE "
+    "greatest(start_date, CAST(valid_from AS DATE)) END AS a, "
+    "least(coalesce(CAST(valid_to AS DATE), DATE '2026-01-01'), DATE '2026-01-01') AS b FROM version "
+    "WHERE status = 'ACTIVE' AND start_date IS NOT NULL AND patient_id IS NOT NULL), "
+    "day AS (SELECT DISTINCT patient_id, CAST(unnest(range(CAST(a AS TIMESTAMP), CAST(b AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d "
+    "FROM stretch WHERE a < b), gap AS (SELECT *, coalesce(lead(d) OVER (PARTITION BY patient_id ORDER BY d), "
+    "DATE '2026-01-01') - d - 1 AS free FROM day) "
+    "SELECT patient_id, min(d) AS first_covered_date, count(*) AS days_covered, "
+    "DATE '2026-01-01' - min(d) AS days_observed, count(*) / (DATE '2026-01-01' - min(d)) * 100 AS covered_rate, "
+    "max(free) AS longest_gap FROM gap GROUP BY patient_id")
+
+DIAGNOSIS_PAIRS_SQL = _with(_stg_cte("diagnosis")) + (
+    ", has AS (SELECT DISTINCT patient_id, substring(icd10_code, 1, 3) AS category FROM stg_diagnosis "
+    "WHERE diagnosis_id IS NOT NULL AND patient_id IS NOT NULL AND regexp_matches(icd10_code, '^[A-Z][0-9][A-Z0-9]')), "
+    "total AS (SELECT category, count(*) AS n FROM has GROUP BY category) "
+    "SELECT a.category AS category_a, b.category AS category_b, count(*) AS patients_both, any_value(ta.n) AS patients_a, "
+    "any_value(tb.n) AS patients_b, (SELECT count(DISTINCT patient_id) FROM has) AS all_patients, "
+    "count(*) * (SELECT count(DISTINCT patient_id) FROM has)::DOUBLE / (any_value(ta.n) * any_value(tb.n)) AS lift "
+    "FROM has a JOIN has b ON a.patient_id = b.patient_id AND a.category < b.category "
+    "JOIN total ta ON ta.category = a.category JOIN total tb ON tb.category = b.category "
+    "GROUP BY a.category, b.category")
+
+# Feed, key and status of the histories by time of change at the source.
+_SOURCE_HISTORIES = [("PATIENT", "patient", "CAST(NULL AS VARCHAR)"), ("VISIT", "visit", _clean("visit_status")),
+                     ("MEDICATION", "medication", _clean("status")), ("BILLING", "billing", _clean("billing_status")),
+                     ("INSURANCE", "insurance", _clean("status"))]
+
+SOURCE_TIME_HISTORY_SQL = " UNION ALL ".join(
+    f"SELECT '{label}' AS feed, {key} AS record_id, created_timestamp AS valid_from, "
+    f"lead(created_timestamp) OVER (PARTITION BY {key} ORDER BY created_timestamp) AS valid_to, patient_id, "
+    f"{status} AS status, ingestion_timestamp, coalesce(min(ingestion_timestamp) OVER (PARTITION BY {key} "
+    "ORDER BY created_timestamp ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) < ingestion_timestamp, false) "
+    f"AS arrived_late FROM (SELECT * FROM {feed} WHERE {key} IS NOT NULL AND created_timestamp IS NOT NULL "
+    f"AND ingestion_timestamp IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {key}, created_timestamp ORDER BY "
+    f"ingestion_timestamp DESC, sequence DESC NULLS FIRST, {_tie_break(entity)}) = 1)"
+    for label, entity, status in _SOURCE_HISTORIES for feed, key, _ in [_STAGED[entity]])
+
+MISSED_FOLLOW_UPS_SQL = (
+    "WITH result AS (SELECT DISTINCT lab_id, patient_id, test_date FROM lab_feed WHERE "
+    + _clean("result_status") + " = 'ABNORMAL' AND lab_id IS NOT NULL AND patient_id IS NOT NULL "
+    "AND test_date + 7 < DATE '2026-01-01'), visit AS (SELECT DISTINCT patient_id, appointment_date FROM visit_feed WHERE "
+    + _clean("visit_status") + " = 'COMPLETED' AND appointment_date IS NOT NULL) "
+    "SELECT lab_id, r.patient_id, test_date, min(appointment_date) FILTER (appointment_date > test_date + 7) "
+    "FROM result r LEFT JOIN visit v ON r.patient_id = v.patient_id GROUP BY ALL "
+    "HAVING count(*) FILTER (appointment_date BETWEEN test_date AND test_date + 7) = 0")
+
 QUERY_SQL = {
     **STG_SQL, **SNAPSHOT_SQL,
     "stg_billing_incremental": STG_BILLING_INCREMENTAL_SQL,
@@ -724,4 +792,7 @@ QUERY_SQL = {
     "protected_patient_read": PROTECTED_PATIENT_READ_SQL,
     "stream_ingest_bronze": STREAM_INGEST_BRONZE_SQL,
     "policy_coverage_gaps": POLICY_COVERAGE_GAPS_SQL,
+    "billing_policy_in_force": BILLING_POLICY_IN_FORCE_SQL, "receivables_aging": RECEIVABLES_AGING_SQL,
+    "medication_coverage": MEDICATION_COVERAGE_SQL, "diagnosis_pairs": DIAGNOSIS_PAIRS_SQL,
+    "source_time_history": SOURCE_TIME_HISTORY_SQL, "missed_follow_ups": MISSED_FOLLOW_UPS_SQL,
 }

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from careworks.operators.history import HISTORY_COLUMNS, replay_history, scd2_apply
+from careworks.operators.history import HISTORY_COLUMNS, insert_versions, replay_history, scd2_apply
 from careworks.plans.staging import Entity, cleanse
 
 # Entities whose history is kept; diagnoses and lab results have none.
@@ -32,3 +32,8 @@ def build_history(entity: Entity, bronze: DataFrame, as_of: dt.datetime | str) -
 def advance_history(entity: Entity, history: DataFrame | None, staged: DataFrame) -> DataFrame:
     """One incremental snapshot run over the current staged table."""
     return scd2_apply(history, staged, entity.key)
+
+
+def add_to_source_history(entity: Entity, history: DataFrame | None, rows: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """History by time of change at the source, with further loaded rows, late ones included, put in their places."""
+    return insert_versions(history, cleanse(entity, rows, as_of), entity.key, "created_timestamp")
