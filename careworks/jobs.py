@@ -669,6 +669,13 @@ def diagnosis_pairs(spark, root, store=None):
     return population.diagnosis_pairs(_wh(spark, root, store).stg("diagnosis"))
 
 
+def rolling_unique_patients(spark, root, store=None):
+    """Estimated distinct patients over the last 30, 90 and 365 days, from stored daily summaries alone."""
+    summaries = TableStore(spark, work_dir(spark, "rolling_unique_patients"))
+    summaries.write(population.daily_patient_sketches(_wh(spark, root, store).fact_visit), "daily_patients")
+    return population.rolling_unique_patients(summaries.read("daily_patients"))
+
+
 def source_time_history(spark: SparkSession, root: str) -> DataFrame:
     """Five histories by time of change at the source, built from loads that arrive out of order."""
     tables, found = TableStore(spark, work_dir(spark, "source_time_history")), []

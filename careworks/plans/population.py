@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 # The day after the last one that medication coverage is measured on.
 COVERAGE_END = "2026-01-01"
+# Months at whose ends patients are counted, over so many days each.
+WINDOW_MONTHS = ("2024-01-01", "2025-12-01")
+WINDOW_DAYS = (30, 90, 365)
+# A sketch has 2 to this power registers: a standard error of about 0.8%.
+SKETCH_BITS = 14
 
 
 def medication_coverage(medication_history: DataFrame, end: str = COVERAGE_END) -> DataFrame:
@@ -59,3 +64,32 @@ def diagnosis_pairs(stg_diagnosis: DataFrame) -> DataFrame:
             .withColumn("all_patients", total)
             .select("category_a", "category_b", "patients_both", "patients_a", "patients_b", "all_patients",
                     lift.alias("lift")))
+
+
+def daily_patient_sketches(fact_visit: DataFrame) -> DataFrame:
+    """(department_name, day, patients): who was seen, as sketches of some kilobytes that can be merged."""
+    return (fact_visit.where("appointment_date IS NOT NULL").groupBy("department_name", F.col("appointment_date").alias("day"))
+            .agg(F.hll_sketch_agg("patient_id", SKETCH_BITS).alias("patients")))
+
+
+def rolling_unique_patients(daily: DataFrame) -> DataFrame:
+    """Estimated distinct patients of the days up to each month's end, per department and overall.
+
+    Only the daily sketches are read. Each day is merged into every window that it lies in.
+    """
+    first, last = (F.lit(month).cast("date") for month in WINDOW_MONTHS)
+
+    def windows(days: int):
+        furthest = F.date_add("day", days - 1)
+        months = F.sequence(F.trunc("day", "month"), F.trunc(furthest, "month"), F.expr("INTERVAL 1 MONTH"))
+        inside = F.filter(months, lambda m: m.between(first, last) & F.last_day(m).between(F.col("day"), furthest))
+        return F.transform(inside, lambda m: F.struct(F.last_day(m).alias("month_end"), F.lit(days).alias("window_days")))
+
+    placed = daily.select("department_name", "patients", F.explode(F.concat(*map(windows, WINDOW_DAYS))).alias("window"))
+    merged = (placed.groupBy("window", "department_name").agg(F.hll_union_agg("patients").alias("patients"))
+              .withColumn("all_departments", F.lit(False)))
+    overall = (merged.groupBy("window").agg(F.hll_union_agg("patients").alias("patients"))
+               .withColumns({"all_departments": F.lit(True), "department_name": F.lit(None).cast("string")}))
+    return merged.unionByName(overall).select(
+        "window.month_end", "window.window_days", "all_departments", "department_name",
+        F.hll_sketch_estimate("patients").alias("approx_unique_patients"))

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from careworks import jobs
 from careworks.operators.history import insert_versions
 from careworks.operators.matching import match_people
 from careworks.session import work_dir
@@ -79,3 +80,23 @@ def test_misspelled_names_are_one_person(spark):
         "P5": ("P2", 3), "P2": ("P2", 3), "P3": ("P2", 3), "P4": ("P4", 1), "P6": ("P1", 2), "P1": ("P1", 2), "P7": ("P7", 1),
         "P8": ("P8", 1), "P9": ("P9", 1)}
     assert match_people(people.limit(0), "id", "born", "first", "last").count() == 0
+
+
+def test_rolling_patients_are_near_the_exact_numbers(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    visits = [tuple(row) for row in jobs.fact_visit(spark, root).select("patient_id", "appointment_date", "department_name")
+              .where("appointment_date IS NOT NULL").collect()]
+    rows = jobs.rolling_unique_patients(spark, root).collect()
+    found = {(r.month_end, r.window_days, r.all_departments, r.department_name): r.approx_unique_patients for r in rows}
+    assert len(found) == len(rows)
+    exact = {}
+    for year, month in itertools.product((2024, 2025), range(1, 13)):
+        end = dt.date(year + month // 12, month % 12 + 1, 1) - DAY
+        for days in (30, 90, 365):
+            for patient, day, department in visits:
+                if end - days * DAY < day <= end:
+                    for key in ((end, days, False, department), (end, days, True, None)):
+                        exact.setdefault(key, set()).add(patient)
+    assert set(found) == set(exact)
+    for key, patients in exact.items():
+        assert abs(found[key] - len(patients - {None})) <= 0.05 * len(patients - {None}), key
