@@ -19,7 +19,7 @@ from careworks import AS_OF
 from careworks.functions.cleanse import clean_severity, standardize_billing_status
 from careworks.functions.masks import ANALYST, DOCTOR, Principal
 from careworks.operators.history import state_at, version_timeline
-from careworks.plans import checks, claims, journeys, marts, population, security
+from careworks.plans import checks, claims, journeys, marts, measurements, population, security
 from careworks.plans.pipeline import checked_refresh as refresh_with_checks, refresh
 from careworks.plans.prediction import learn_returns, score_returns, visit_features
 from careworks.plans.snapshots import HISTORY_ENTITIES, add_to_source_history
@@ -676,6 +676,20 @@ def rolling_unique_patients(spark, root, store=None):
     return population.rolling_unique_patients(summaries.read("daily_patients"))
 
 
+def load_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Months of loads whose amounts or lab values are distributed differently from the month before."""
+    summaries = TableStore(spark, work_dir(spark, "load_drift_report"))
+    summaries.write(measurements.monthly_summaries(
+        *(read_table(spark, root, feed) for feed in ("billing_feed", "policy_feed", "lab_feed"))), "monthly_values")
+    return measurements.load_drift(summaries.read("monthly_values"))
+
+
+@published
+def lab_level_shifts(spark, root, store=None):
+    """Where each patient's results of a lab test moved lastingly to another level."""
+    return measurements.lab_level_shifts(_wh(spark, root, store).stg("lab_result"))
+
+
 def source_time_history(spark: SparkSession, root: str) -> DataFrame:
     """Five histories by time of change at the source, built from loads that arrive out of order."""
     tables, found = TableStore(spark, work_dir(spark, "source_time_history")), []
