@@ -676,6 +676,18 @@ def rolling_unique_patients(spark, root, store=None):
     return population.rolling_unique_patients(summaries.read("daily_patients"))
 
 
+def anonymous_patient_extract(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Medical histories for research, in groups of at least 10 patients alike in birth date, gender and postal area.
+
+    The extract to publish has no patient IDs; the returned table has them and stays inside.
+    """
+    tables = TableStore(spark, work_dir(spark, "anonymous_patient_extract"))
+    tables.write(security.research_records(_wh(spark, root, store).dim_patient_current), "research_records")
+    tables.write(security.anonymous_records(tables.read("research_records")), "patient_groups")
+    tables.write(tables.read("patient_groups").drop("patient_id"), "anonymous_extract")
+    return tables.read("patient_groups")
+
+
 def load_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Months of loads whose amounts or lab values are distributed differently from the month before."""
     summaries = TableStore(spark, work_dir(spark, "load_drift_report"))
