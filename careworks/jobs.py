@@ -20,6 +20,7 @@ from careworks.functions.cleanse import clean_severity, standardize_billing_stat
 from careworks.functions.masks import ANALYST, DOCTOR, Principal
 from careworks.operators.history import state_at, version_timeline
 from careworks.plans import checks, claims, journeys, marts, measurements, population, security
+from careworks.plans.nightly import nightly_refresh as refresh_by_night
 from careworks.plans.pipeline import checked_refresh as refresh_with_checks, refresh
 from careworks.plans.prediction import learn_returns, score_returns, visit_features
 from careworks.plans.snapshots import HISTORY_ENTITIES, add_to_source_history
@@ -748,6 +749,11 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return refresh(spark, root, work_dir(spark, "warehouse"), AS_OF)
 
 
+def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Load the warehouse, then its three latest nights one by one; what each changed in the five histories."""
+    return refresh_by_night(spark, root, work_dir(spark, "nightly_warehouse"))
+
+
 def checked_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refresh from the feeds alone with freshness and data tests in force; one row per mart."""
     return refresh_with_checks(spark, root, work_dir(spark, "checked_warehouse"), AS_OF, load_landing=False)

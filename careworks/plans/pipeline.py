@@ -70,7 +70,7 @@ def landing_rows(feed: DataFrame, store: TableStore, entity: str) -> DataFrame |
         for c, t in ((f.name, f) for f in feed.schema.fields)])
 
 
-def _marts(wh: Warehouse, as_of) -> dict:
+def mart_builders(wh: Warehouse, as_of) -> dict:
     return {
         "patient_360": lambda: marts.patient_360(
             wh.dim_patient_current, wh.dim_insurance_current, wh.fact_visit, wh.fact_diagnosis,
@@ -158,7 +158,7 @@ def refresh(spark: SparkSession, root: str, store_root: str, as_of: dt.datetime
         save("fact", name, getattr(wh, name))
     flush()
     wh = Warehouse(spark, root, as_of, store, reuse | frozenset(FACTS))
-    for name, build in _marts(wh, as_of).items():
+    for name, build in mart_builders(wh, as_of).items():
         if name not in held_marts:
             save("mart", name, build)
     save("quality", "quality_test_report", lambda: checks.quality_test_report(wh, as_of))
