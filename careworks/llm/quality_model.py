@@ -166,10 +166,18 @@ def with_features(docs: DataFrame, carry: list[str], text: str = "text") -> Data
 
 
 def train(featured: DataFrame, labels: DataFrame, key: str, label: str) -> AdditiveModel:
-    """Fit on the labelled rows among ``featured``; null labels and unlabelled rows are left out."""
+    """Fit on the labelled rows among ``featured``; null labels and unlabelled rows are left out.
+
+    Of more than ``MAX_TRAINING_ROWS``, those with the smallest hashes of their
+    keys count. Larger hashes are dropped before the sort, so that the task
+    that merges the sorted rows gets little more than it keeps.
+    """
     known = labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("known_label"))
-    sample = (featured.join(known, key).orderBy(F.xxhash64(key), key).limit(MAX_TRAINING_ROWS)
-              .select("features", "known_label").toArrow())
+    share = 1.1 * MAX_TRAINING_ROWS / max(1, featured.select(key).join(known, key).count())
+    rank = F.xxhash64(key)
+    if share < 1:
+        featured = featured.where(rank <= int(-2**63 + share * 2**64))
+    sample = featured.join(known, key).orderBy(rank, key).limit(MAX_TRAINING_ROWS).select("features", "known_label").toArrow()
     rows = np.array(sample["features"].combine_chunks().flatten()).reshape(-1, len(FEATURES))
     return fit(rows, sample["known_label"].to_numpy())
 

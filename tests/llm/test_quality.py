@@ -71,3 +71,17 @@ def test_few_labels_still_score_all_rows(spark, labels):
     known = spark.createDataFrame(labels, "doc_id long, quality int")
     rows = quality_model.score(featured, quality_model.train(featured, known, "doc_id", "quality")).collect()
     assert len(rows) == len(ODD) and all(0 <= row.score <= 1 for row in rows)
+
+
+def test_training_rows_are_those_with_the_smallest_hashes(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality_model, "MAX_TRAINING_ROWS", 2000)
+    monkeypatch.setattr(quality_model, "fit", lambda rows, labels: seen.append((rows[:, 0], labels)))
+    width = len(quality_model.FEATURES)
+    featured = spark.range(6000).selectExpr("id AS doc_id", f"array_repeat(CAST(id AS float), {width}) AS features",
+                                            "xxhash64(id) AS hash")
+    labels = spark.range(1, 9000).selectExpr("id AS doc_id", "IF(id % 50 = 0, NULL, CAST(id % 2 AS int)) AS quality")
+    quality_model.train(featured, labels, "doc_id", "quality")
+    hashes = sorted((r.hash, r.doc_id) for r in featured.collect() if r.doc_id % 50)
+    assert seen[0][0].tolist() == [key for _, key in hashes[:2000]]
+    assert seen[0][1].tolist() == [key % 2 for _, key in hashes[:2000]]
