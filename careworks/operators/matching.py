@@ -24,30 +24,40 @@ def _stored(df: DataFrame) -> DataFrame:
 
 
 def _piece(name: Column, length: Column, k: Column, shift: Column) -> Column:
-    """(length of the cut name, number of the piece, text) of the ``k``-th piece of a name of ``length`` characters."""
+    """The ``k``-th piece of a name of ``length`` characters: a hash of that length, ``k`` and the text."""
     n = MAX_EDITS + 1
     start, end = F.floor(k * length / n), F.floor((k + 1) * length / n)
     at = (start + shift + 1).cast("int")
     size = (end - start).cast("int")
     inside = (at >= 1) & (at + size - 1 <= F.length(name))
-    return F.when(inside, F.struct(length.alias("length"), k.alias("k"), F.substring(name, at, size).alias("text")))
+    return F.when(inside, F.xxhash64(length.cast("int"), k, F.substring(name, at, size)))
 
 
 def similar_names(people: DataFrame) -> DataFrame:
     """(a, b): IDs of people born on the same date whose names are at most ``MAX_EDITS`` edits apart.
 
-    ``people`` has one row per ``id``, ``born`` and ``name``.
+    ``people`` has one row per ``id``, ``born`` and ``name``. Each pair is
+    listed once. The shorter name is cut and its pieces are looked for in the
+    longer one. A piece moved by ``shift`` places costs as many edits before
+    it, and what remains of the difference in length as many behind it, so only
+    few places are possible.
+
+    Every name becomes dozens of rows, which Spark's size estimate does not
+    foresee. The hint keeps it from collecting them for a broadcast.
     """
     pieces = F.sequence(F.lit(0), F.lit(MAX_EDITS))
-    near = F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS))
     name, length = F.col("name"), F.length("name")
     own = F.transform(pieces, lambda k: _piece(name, length, k, F.lit(0)))
-    others = F.flatten(F.transform(near, lambda more: F.flatten(F.transform(pieces, lambda k: F.transform(
-        near, lambda shift: _piece(name, F.greatest(length + more, F.lit(0)), k, shift))))))
+    places = [(longer, shift) for longer in range(MAX_EDITS + 1) for shift in range(-MAX_EDITS, MAX_EDITS + 1)
+              if abs(shift) + abs(longer - shift) <= MAX_EDITS]
+    others = F.flatten(F.transform(
+        F.array(*[F.struct(F.lit(longer).alias("longer"), F.lit(shift).alias("shift")) for longer, shift in places]),
+        lambda p: F.transform(pieces, lambda k: _piece(name, length - p["longer"], k, p["shift"]))))
     cut = people.select(F.col("id").alias("a"), "born", F.col("name").alias("name_a"), F.explode(own).alias("piece"))
     held = people.select(F.col("id").alias("b"), "born", F.col("name").alias("name_b"),
                          F.explode(F.array_distinct(F.array_compact(others))).alias("piece"))
-    return (cut.join(held, ["born", "piece"]).where("a != b")
+    once = (F.length("name_a") < F.length("name_b")) | (F.col("a") < F.col("b"))
+    return (cut.join(held.hint("merge"), ["born", "piece"]).where(once)
             .where(F.levenshtein("name_a", "name_b", MAX_EDITS) >= 0).select("a", "b").distinct())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from careworks import jobs
 from careworks.operators.history import insert_versions
-from careworks.operators.matching import match_people
+from careworks.operators.matching import match_people, similar_names
 from careworks.session import work_dir
 from careworks.sources.schemas import TABLES
 from careworks.sources.store import TableStore
@@ -82,6 +82,21 @@ def test_misspelled_names_are_one_person(spark):
     assert match_people(people.limit(0), "id", "born", "first", "last").count() == 0
 
 
+def test_similar_names_equal_a_comparison_of_all_pairs_and_are_not_broadcast(spark):
+    def edits(a, b):
+        if not a or not b:
+            return len(a) + len(b)
+        return min(edits(a[1:], b) + 1, edits(a, b[1:]) + 1, edits(a[1:], b[1:]) + (a[0] != b[0]))
+
+    draw = random.Random(0)
+    names = sorted({"".join(draw.choices("ab ", k=draw.randrange(3, 8))) for _ in range(60)})
+    people = spark.createDataFrame([(name, "2000-01-01", name) for name in names], "id string, born string, name string")
+    found = similar_names(people)
+    pairs = [tuple(sorted(row)) for row in found.collect()]
+    assert sorted(pairs) == [(a, b) for a, b in itertools.combinations(names, 2) if edits(a, b) <= 2]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rolling_patients_are_near_the_exact_numbers(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     visits = [tuple(row) for row in jobs.fact_visit(spark, root).select("patient_id", "appointment_date", "department_name")
