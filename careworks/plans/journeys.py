@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from careworks.session import work_dir
+from careworks.sources.store import TableStore
+
 SETTLED_STATUSES = ("PAID", "DENIED", "REJECTED")
 OPEN_STATUSES = ("PENDING", "SUBMITTED")
 
@@ -49,12 +52,17 @@ def patient_timeline(staged: dict[str, DataFrame], dim_patient_current: DataFram
     Events are numbered within each day, after the number of events on
     earlier days. Days are counted first, so a patient with very many events
     is spread over as many tasks as there are days.
+
+    Each kind of event is written before all are put together. Otherwise one
+    task would stage its share of all five tables and hold their memory at once,
+    and would do so again for the count of days.
     """
-    events = reduce(DataFrame.unionByName, (
-        staged[table].where(F.col(key).isNotNull() & F.col(date).isNotNull()).select(
+    store = TableStore(dim_patient_current.sparkSession, work_dir(dim_patient_current.sparkSession, "timeline"))
+    for kind, (table, key, date, detail) in TIMELINE_EVENTS.items():
+        store.write(staged[table].where(F.col(key).isNotNull() & F.col(date).isNotNull()).select(
             "patient_id", F.col(date).alias("event_date"), F.lit(kind).alias("event_type"),
-            F.col(key).alias("event_id"), F.col(detail).alias("detail"))
-        for kind, (table, key, date, detail) in TIMELINE_EVENTS.items()))
+            F.col(key).alias("event_id"), F.col(detail).alias("detail")), kind.lower())
+    events = reduce(DataFrame.unionByName, (store.read(kind.lower()) for kind in TIMELINE_EVENTS))
     events = events.join(dim_patient_current.select("patient_id").distinct(), "patient_id", "left_semi")
     by_day = Window.partitionBy("patient_id").orderBy("event_date")
     days = events.groupBy("patient_id", "event_date").agg(F.count("*").alias("n")).select(

@@ -7,6 +7,8 @@ import pytest
 
 from careworks import jobs
 from careworks.plans import journeys
+from careworks.plans.warehouse import Warehouse
+from careworks.sources.schemas import FEEDS
 from tests.rows import ts
 
 
@@ -21,6 +23,13 @@ def test_settlement_of_reopened_and_unsettled_bills(spark):
                      ("C", day[0], None, None, None, False, 1, "void", 6)]
 
 
+def test_timeline_is_numbered_over_written_events_not_over_five_staging_plans(spark, data_dir):
+    wh = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
+    staged = {table: wh.stg(table) for table, *_ in journeys.TIMELINE_EVENTS.values()}
+    read = journeys.patient_timeline(staged, wh.dim_patient_current).inputFiles()
+    assert {name for name in FEEDS if any(f"/{name}.parquet" in path for path in read)} == {"patient_feed"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_timeline_equals_sorted_events(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
