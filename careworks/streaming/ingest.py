@@ -23,14 +23,18 @@ def file_or_folder(path: str) -> str:
 
 def start_ingest(spark: SparkSession, source_dir: str, schema: StructType, sink_dir: str, checkpoint_dir: str,
                  file_glob: str | None = None, available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Start the bronze append stream; returns the StreamingQuery."""
+    """Start the bronze append stream; returns the StreamingQuery.
+
+    Rows are brought together by load date first. Otherwise every task would
+    write a small file for every date, thousands in all.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(file_or_folder(source_dir)).withColumn(LOAD_DATE, F.to_date("ingestion_timestamp"))
-    writer = (stream.writeStream.format("parquet").outputMode("append").partitionBy(LOAD_DATE)
+    writer = (stream.hint("rebalance", LOAD_DATE).writeStream.format("parquet").outputMode("append").partitionBy(LOAD_DATE)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(sink_dir)

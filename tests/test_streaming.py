@@ -40,6 +40,16 @@ def test_ingest_restarts_add_nothing(spark, data_dir):
     assert sorted(map(repr, final.drop("ingestion_date").collect())) == sorted(map(repr, rows))
 
 
+def test_many_tasks_write_one_bronze_file_for_a_small_date(spark, data_dir):
+    feed = read_table(spark, os.path.join(data_dir, "sf0.001"), "visit_feed")
+    base = work_dir(spark, "test-bronze-files")
+    feed.repartition(6).write.parquet(os.path.join(base, "incoming"))
+    bronze = ingest_to_bronze(spark, os.path.join(base, "incoming"), VISIT_SCHEMA, os.path.join(base, "bronze"),
+                              os.path.join(base, "_checkpoint"))
+    assert bronze.count() == feed.count()
+    assert len(bronze.inputFiles()) == bronze.select("ingestion_date").distinct().count()
+
+
 def test_micro_batches_equal_one_staging_run(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     feed = read_table(spark, root, "visit_feed")
