@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from careworks import AS_OF
 from careworks.plans.pipeline import refresh
 from careworks.session import work_dir
@@ -32,3 +34,10 @@ def test_refresh_then_rerun_changes_nothing(spark, data_dir):
         assert _rows(store.read(name)) == first[name], name
     # Landing files were loaded once, on the first refresh only.
     assert len(store.versions("bronze_lab_result")) == 1
+
+
+def test_surrogate_keys_are_stored_in_little_more_than_half_their_text(spark):
+    path = TableStore(spark, work_dir(spark, "test-stored-size")).write(
+        spark.range(20_000).coalesce(1).select(F.md5(F.col("id").cast("string")).alias("key")), "keys")
+    size = sum(os.path.getsize(os.path.join(path, name)) for name in os.listdir(path) if name.endswith(".parquet"))
+    assert size < 20_000 * 32 * 0.7
