@@ -1,11 +1,16 @@
 """Physical-plan checks: no Python UDFs, filters at the scan, pruned reads."""
 
+import contextlib
 import inspect
+import io
 import os
+import re
 
 import pytest
 
 from careworks import jobs
+from careworks.plans import marts
+from careworks.plans.dimensions import dim_date
 from careworks.plans.staging import VISIT, stage
 from careworks.sources.feeds import read_table
 
@@ -23,6 +28,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _shuffled_columns(df) -> list[set[str]]:
+    """The columns that each shuffle of a plan moves."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain(mode="formatted")
+    return [set(re.findall(r"(\w+)#", columns))
+            for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text.getvalue())]
+
+
 @pytest.fixture(scope="module")
 def folder(data_dir):
     return os.path.join(data_dir, "sf0.001")
@@ -57,3 +70,21 @@ def test_calendar_is_broadcast(spark, folder):
 def test_newest_row_is_limited_before_the_shuffle(spark, folder):
     plan = _plan(_job("stg_visit")(spark, folder))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_history_shuffles_whole_rows_once(spark, folder):
+    shuffles = _shuffled_columns(_job("visit_snapshot")(spark, folder))
+    assert sum("visit_reason" in columns for columns in shuffles) == 1
+
+
+@pytest.mark.parametrize("mart", ["doctors_performance", "department_performance"])
+def test_performance_marts_shuffle_no_long_patient_or_date_keys(spark, mart):
+    """A visit or bill travels with 16 bytes for its patient and a date, not with two keys of 32 letters."""
+    visits = spark.createDataFrame([], "visit_id string, patient_sk string, doctor_sk string, department_name string, "
+                                       "date_sk string, visit_status string")
+    diagnoses = spark.createDataFrame([], "diagnosis_id string, visit_id string")
+    bills = spark.createDataFrame([], "patient_sk string, date_sk string, claim_number string, "
+                                      "amount decimal(18,2), billing_status string")
+    doctors = [spark.createDataFrame([], "doctor_sk string, doctor_id string")] if mart == "doctors_performance" else []
+    shuffles = _shuffled_columns(getattr(marts, mart)(visits, diagnoses, bills, *doctors, dim_date(spark), "2026-01-01"))
+    assert shuffles and not any(columns & {"patient_sk", "date_sk"} for columns in shuffles)
