@@ -12,6 +12,7 @@ from careworks import jobs
 from careworks.plans import marts
 from careworks.plans.dimensions import dim_date
 from careworks.plans.staging import VISIT, stage
+from careworks.plans.warehouse import Warehouse
 from careworks.sources.feeds import read_table
 
 PLANNED = ["stg_visit", "patient_snapshot", "fact_visit", "patient_360", "doctors_performance",
@@ -88,3 +89,23 @@ def test_performance_marts_shuffle_no_long_patient_or_date_keys(spark, mart):
     doctors = [spark.createDataFrame([], "doctor_sk string, doctor_id string")] if mart == "doctors_performance" else []
     shuffles = _shuffled_columns(getattr(marts, mart)(visits, diagnoses, bills, *doctors, dim_date(spark), "2026-01-01"))
     assert shuffles and not any(columns & {"patient_sk", "date_sk"} for columns in shuffles)
+
+
+def test_marts_join_bills_by_date_and_totals_by_short_patient_key(spark, folder):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wh = Warehouse(spark, folder)
+        patients = spark.createDataFrame([], "patient_sk string, patient_id string")
+        policies = spark.createDataFrame([], "insurance_sk string, insurance_number string, insurance_company string, "
+                                             "plan_name string")
+        bills = spark.createDataFrame([], wh.fact_billing_history.schema)
+        claims = _shuffled_columns(marts.claims_analytics(bills, patients, policies, wh.dim_date, "2026-01-01"))
+        facts = [spark.createDataFrame([], table.schema)
+                 for table in (wh.fact_visit, wh.fact_diagnosis, wh.fact_medication, wh.fact_lab_result)]
+        people = spark.createDataFrame([], wh.dim_patient_current.schema)
+        totals = _shuffled_columns(marts.patient_health_summary(people, *facts, "2026-01-01"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert claims and not any("date_sk" in columns for columns in claims if "billing_id" in columns)
+    assert totals and all("first_name" in columns for columns in totals if "patient_sk" in columns)
